@@ -12,9 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text forms of stored times: the legacy timestamp with a colon before milliseconds,
-# the same without milliseconds, and a plain date.
+# and a plain date.
 LEGACY_TIME = "yyyy-MM-dd HH:mm:ss:SSSZ"
-LEGACY_TIME_NO_MILLIS = "yyyy-MM-dd HH:mm:ssZ"
 PLAIN_DATE = "yyyy-MM-dd"
 
 
@@ -28,12 +27,16 @@ def blank_to_null(c) -> Column:
     return F.when(F.trim(c) == "", F.lit(None).cast("string")).otherwise(c)
 
 
-def parse_time(c, epoch_millis: bool = True) -> Column:
-    """Text to a timestamp: legacy form, plain date (00:00 UTC) or epoch milliseconds."""
+def parse_legacy_time(c) -> Column:
+    """Legacy ``yyyy-MM-dd HH:mm:ss:SSSZ`` text to a timestamp; blank or other text gives null."""
+    return F.try_to_timestamp(blank_to_null(c), F.lit(LEGACY_TIME))
+
+
+def parse_time(c, epoch_millis: bool = False) -> Column:
+    """Text to a timestamp: legacy form, else plain date (00:00 UTC), else optionally epoch millis."""
     c = blank_to_null(c)
     forms = [
         F.try_to_timestamp(c, F.lit(LEGACY_TIME)),
-        F.try_to_timestamp(c, F.lit(LEGACY_TIME_NO_MILLIS)),
         F.try_to_timestamp(c, F.lit(PLAIN_DATE)),
     ]
     if epoch_millis:
@@ -52,9 +55,13 @@ def prefer_new(new, old) -> Column:
     return F.coalesce(F.nullif(new, F.lit("")) if isinstance(new, Column) else new, _col(old))
 
 
-def typed_or_text_time(typed, text) -> Column:
-    """A typed timestamp, else its legacy text twin parsed (blank text is null)."""
-    return F.coalesce(_col(typed), parse_time(text))
+def typed_or_text_time(typed, text, plain_dates: bool = True) -> Column:
+    """A typed timestamp, else its text twin parsed (blank text is null).
+
+    ``plain_dates=False`` accepts only the legacy timestamp form in the text.
+    """
+    parsed = parse_time(text) if plain_dates else parse_legacy_time(text)
+    return F.coalesce(_col(typed), parsed)
 
 
 def typed_or_text_day_start(typed, text) -> Column:
