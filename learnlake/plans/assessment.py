@@ -229,7 +229,7 @@ def backfill_score_metrics(activity: DataFrame, attempts: DataFrame, force: bool
         F.struct(F.concat(F.lit("attempts_count:"), "content_id").alias("k"), F.col("n").cast("double").alias("v")),
     )
     per_enrolment = per_content.groupBy(*ENROLMENT_OF_ATTEMPT).agg(
-        F.map_from_entries(F.flatten(F.collect_list(entries))).alias("new_metrics"),
+        F.map_from_entries(F.array_sort(F.flatten(F.collect_list(entries)))).alias("new_metrics"),
         F.array_sort(F.flatten(F.collect_list("details"))).alias("new_details"),
     ).select(
         F.col("user_id"), F.col("course_id").alias("activity_id"),
