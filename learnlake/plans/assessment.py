@@ -304,6 +304,11 @@ def score_recompute_requests_job(spark: SparkSession, root: str) -> DataFrame:
     return score_recompute_requests(correct_attempts(t.assessment_attempts, t.content_catalog), t.assessment_attempts)
 
 
+def content_correction_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return content_correction_counts(correct_attempts(t.assessment_attempts, t.content_catalog))
+
+
 def backfill_score_metrics_job(spark: SparkSession, root: str, force: bool = True) -> DataFrame:
     t = Tables(spark, root)
     return backfill_score_metrics(t.activity_aggregates, t.assessment_attempts, force=force)

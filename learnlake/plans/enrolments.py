@@ -120,9 +120,34 @@ def update_batch_status(batches: DataFrame, today: dt.date = DEFAULT_AS_OF, zone
 
 
 def batch_status_counts(changes: DataFrame) -> DataFrame:
+    """Changed batches counted by their new status."""
     return changes.groupBy("new_status").agg(F.count(F.lit(1)).alias("batches"))
 
 
+def course_batch_payloads(batches: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per course touched by a status change, its unexpired batches after the change (null if none).
+
+    This is the metadata document the search index receives for each affected course.
+    """
+    updated = batches.join(changes.select("courseid", "batchid", "new_status"), ["courseid", "batchid"], "left").withColumn(
+        "status_now", F.coalesce("new_status", "status")
+    )
+    entry = F.struct(
+        F.col("batchid").alias("batchId"), F.col("name").alias("name"),
+        d.typed_or_text_day_start("start_date", "startdate").alias("startDate"),
+        d.typed_or_text_day_start("end_date", "enddate").alias("endDate"),
+        d.typed_or_text_day_start("enrollment_enddate", "enrollmentenddate").alias("enrollmentEndDate"),
+        F.col("enrollmenttype").alias("enrollmentType"), F.col("status_now").alias("status"),
+    )
+    open_batches = updated.where(F.col("status_now").isin(0, 1)).groupBy("courseid").agg(
+        F.array_sort(F.collect_list(entry)).alias("batches")
+    )
+    affected = changes.select("courseid").distinct()
+    return affected.join(open_batches, "courseid", "left").select(
+        "courseid", F.to_json("batches").alias("batches")
+    )
+
+
 def batches_in_scope(batches: DataFrame, catalog: DataFrame, mode: str = "open", as_of: dt.date = DEFAULT_AS_OF,
                      since: dt.date | None = None, channels=None) -> DataFrame:
     rows = batch_days(batches)
@@ -361,6 +386,15 @@ def update_batch_status_job(spark: SparkSession, root: str, today: dt.date = DEF
     return update_batch_status(Tables(spark, root).course_batches, today)
 
 
+def batch_status_counts_job(spark: SparkSession, root: str, today: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return batch_status_counts(update_batch_status(Tables(spark, root).course_batches, today))
+
+
+def course_batch_payloads_job(spark: SparkSession, root: str, today: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    batches = Tables(spark, root).course_batches
+    return course_batch_payloads(batches, update_batch_status(batches, today))
+
+
 def batches_in_scope_job(spark: SparkSession, root: str, mode: str = "open", as_of: dt.date = DEFAULT_AS_OF,
                          since: dt.date | None = None, channels=None) -> DataFrame:
     t = Tables(spark, root)
