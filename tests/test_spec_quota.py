@@ -39,3 +39,15 @@ def test_quota_counts_earlier_batches_whether_admitted_or_not(spark):
            for r in admit_within_quota(batches, enrol, catalog, max_batches=3, max_size=8).collect()}
     assert got == {"b1": ("t1", 1, 3, True), "b2": ("t1", 2, 5, True), "b3": ("t1", 3, 1, False),
                    "b4": ("t1", 4, 9, False), "b5": ("", 1, 0, True)}
+
+
+def test_canonicalize_shares_the_first_result(spark):
+    from learnlake.operators.canonical import canonicalize
+
+    rows = [("r1", "p", "k", "org", 3, "url1"), ("r2", "p", "k", "org", 1, "url2"), ("r3", "p", None, "org", 2, "url3"),
+            ("r4", "p", "", "org", 5, "url4"), ("r5", "p", "k", "org", 1, "url5")]
+    df = spark.createDataFrame(rows, "request_id string, payload string, key string, requester string, t int, url string")
+    got = {r.request_id: (r.url, r.canonical_request_id, r.runs)
+           for r in canonicalize(df, ["payload", "key", "requester"], ["t"], ["url"], "request_id").collect()}
+    assert got == {"r1": ("url2", "r2", False), "r2": ("url2", "r2", True), "r5": ("url2", "r2", False),
+                   "r3": ("url3", "r3", True), "r4": ("url4", "r4", True)}
