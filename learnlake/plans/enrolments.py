@@ -6,13 +6,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.functions import dates as d
 from learnlake.functions.jsontext import location_entries, first_location_id
 from learnlake.functions.text import decode_batch_status, has_certificate, has_svg_template, md5_of
 from learnlake.operators import hierarchy as h
+from learnlake.operators.prefix import ordered_positions
 from learnlake.plans.telemetry import activity_bounds
 from learnlake.sources import telemetry as tl
 from learnlake.sources.tables import Tables
@@ -243,8 +244,8 @@ def admit_within_quota(batches: DataFrame, enrolments: DataFrame, catalog: DataF
                        max_batches: int = 30, max_size: int = 100_000) -> DataFrame:
     """Admit each tenant's batches in batch-id order while earlier count and volume stay under quota.
 
-    The running totals are a window per tenant over batch rows (one row per batch, not per
-    enrolment); sizes are pre-aggregated per batch before they meet the window.
+    Sizes are pre-aggregated per batch; positions and earlier volumes come from a two-pass
+    prefix computation, so one tenant with most batches is still spread over many tasks.
     """
     sizes = enrolments.groupBy("batchid").agg(F.count(F.lit(1)).alias("size"))
     tenants = catalog.select(F.col("identifier").alias("courseid"), F.col("channel").alias("tenant"))
@@ -255,11 +256,7 @@ def admit_within_quota(batches: DataFrame, enrolments: DataFrame, catalog: DataF
         .select(F.coalesce("tenant", F.lit("")).alias("tenant"), "batchid", "courseid",
                 F.coalesce("size", F.lit(0)).alias("size"))
     )
-    w = Window.partitionBy("tenant").orderBy("batchid", "courseid")
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("position", F.row_number().over(w)).withColumn(
-        "earlier_size", F.coalesce(F.sum("size").over(earlier), F.lit(0))
-    )
+    rows = ordered_positions(rows, "tenant", ["batchid", "courseid"], measures=["size"])
     return rows.select(
         "tenant", "batchid", "courseid", "position", "size",
         ((F.col("position") - 1 < max_batches) & (F.col("earlier_size") < max_size)).alias("admitted"),

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.functions.jsontext import LOCATION_LEVELS, location_entries
+from learnlake.operators.prefix import ordered_positions
 from learnlake.sources.tables import Tables
 
 JSON_KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -60,11 +61,9 @@ def geo_school_list(orgs: DataFrame, locations: DataFrame) -> DataFrame:
         "school_id", F.col("loc_id").alias("block_id"), F.col("loc_name").alias("block_name")
     ).distinct()
     rows = districts.distinct().join(blocks, "school_id", "left")
-    w = Window.partitionBy("slug").orderBy(
-        F.col("district_name").asc_nulls_first(), F.col("school_id").asc_nulls_first(), F.col("block_id").asc_nulls_first()
-    )
-    return rows.select(
-        "slug", F.row_number().over(w).alias("index"), "school_id", "school_name", "channel",
+    order = [F.col("district_name").asc_nulls_first(), F.col("school_id").asc_nulls_first(), F.col("block_id").asc_nulls_first()]
+    return ordered_positions(rows, "slug", order, position="index").select(
+        "slug", "index", "school_id", "school_name", "channel",
         "district_id", "district_name", "block_id", "block_name", "externalid",
     )
 
@@ -81,8 +80,9 @@ def geo_district_summary(school_list: DataFrame) -> DataFrame:
     per = school_list.groupBy("slug", "district_name").agg(
         F.count_distinct("block_id").alias("blocks"), F.count_distinct("externalid").alias("schools")
     )
-    w = Window.partitionBy("slug").orderBy(F.col("district_name").asc_nulls_first())
-    return per.select("slug", F.row_number().over(w).alias("index"), "district_name", "blocks", "schools")
+    return ordered_positions(per, "slug", [F.col("district_name").asc_nulls_first()], position="index").select(
+        "slug", "index", "district_name", "blocks", "schools"
+    )
 
 
 def geo_district_json(summary: DataFrame) -> DataFrame:

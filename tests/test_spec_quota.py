@@ -51,3 +51,20 @@ def test_canonicalize_shares_the_first_result(spark):
            for r in canonicalize(df, ["payload", "key", "requester"], ["t"], ["url"], "request_id").collect()}
     assert got == {"r1": ("url2", "r2", False), "r2": ("url2", "r2", True), "r5": ("url2", "r2", False),
                    "r3": ("url3", "r3", True), "r4": ("url4", "r4", True)}
+
+
+def test_positions_match_a_window_when_one_group_is_hot(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from learnlake.operators.prefix import ordered_positions
+
+    rows = [("hot", f"b{i:04d}", i % 7) for i in range(600)] + [(f"t{i % 5}", f"b{i:04d}", 1) for i in range(50)]
+    df = spark.createDataFrame(rows, "tenant string, batchid string, size int")
+    got = ordered_positions(df, "tenant", ["batchid"], measures=["size"], partitions=9)
+    w = Window.partitionBy("tenant").orderBy("batchid")
+    want = df.withColumn("position", F.row_number().over(w)).withColumn(
+        "earlier_size", F.coalesce(F.sum("size").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+    slices = got.where("tenant = 'hot'").count()
+    assert slices == 600
