@@ -66,6 +66,37 @@ def write_dated_report(df: DataFrame, root: str, report: str, day: dt.date, **kw
     return dated, latest
 
 
+def present(df: DataFrame, labels: dict, order: list[str] | None = None, batch_column: str | None = None) -> DataFrame:
+    """Report form: labelled columns, fixed ones first in ``order`` and the rest after,
+    string nulls as '', and batch ids prefixed ``BatchId_``."""
+    out = df
+    if batch_column:
+        out = out.withColumn(batch_column, F.concat(F.lit("BatchId_"), F.col(batch_column)))
+    first = [c for c in (order or []) if c in out.columns]
+    rest = [c for c in out.columns if c not in first]
+    out = out.select(*[F.col(c).alias(labels.get(c, c)) for c in first + rest])
+    strings = [f.name for f in out.schema.fields if f.dataType.typeName() == "string"]
+    return out.na.fill("", subset=strings)
+
+
+def ensure_columns(df: DataFrame, defaults: dict) -> DataFrame:
+    """Add columns a pivot or a sparse map did not produce, with typed default values."""
+    out = df
+    for name, (value, dtype) in defaults.items():
+        if name not in out.columns:
+            out = out.withColumn(name, F.lit(value).cast(dtype))
+    return out
+
+
+def write_profiles(df: DataFrame, path: str, key: str = "userid", mode: str = "overwrite") -> None:
+    """Write the profile cache: rows without a key dropped, arrays and maps stored as JSON text."""
+    out = df.where(F.col(key).isNotNull())
+    for f in out.schema.fields:
+        if f.dataType.typeName() in ("array", "map", "struct"):
+            out = out.withColumn(f.name, F.to_json(f.name))
+    out.repartition(key).write.mode(mode).parquet(path)
+
+
 def check_unique(changes: DataFrame, keys: list[str]) -> None:
     """Reject change sets that carry one key twice (a bounded check: it stops at the first hit)."""
     if changes.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count() > 0:
@@ -114,6 +145,26 @@ def event_messages(df: DataFrame, key_cols=()) -> DataFrame:
     return df.select(*cols)
 
 
+def envelope(eid: str, object_id, object_type: str, edata, ets, actor_id: str = "system", actor_type: str = "System",
+             channel=None, pdata_id: str = "learnlake", key_cols=()) -> "F.Column":
+    """An event document with actor, context, object, data, time and a message id.
+
+    The message id is derived from the event type and its key columns, so re-running a
+    job re-emits the same id instead of a random one.
+    """
+    mid = F.md5(F.concat_ws("_", F.lit(eid), *[F.col(c) if isinstance(c, str) else c for c in key_cols]))
+    return F.to_json(F.struct(
+        F.lit(eid).alias("eid"),
+        ets.alias("ets") if not isinstance(ets, str) else F.col(ets).alias("ets"),
+        mid.alias("mid"),
+        F.struct(F.lit(actor_id).alias("id"), F.lit(actor_type).alias("type")).alias("actor"),
+        F.struct((channel if channel is not None else F.lit(None).cast("string")).alias("channel"),
+                 F.struct(F.lit(pdata_id).alias("id")).alias("pdata")).alias("context"),
+        F.struct((F.col(object_id) if isinstance(object_id, str) else object_id).alias("id"), F.lit(object_type).alias("type")).alias("object"),
+        edata.alias("edata"),
+    ))
+
+
 def write_events(df: DataFrame, path_or_topic: str, dry_run: bool = True, key_cols=(), kafka_options: dict | None = None) -> None:
     """Send messages to a topic, or on a dry run write them as JSON lines to files."""
     msgs = event_messages(df, key_cols)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from learnlake.session import configure
 
@@ -43,6 +44,18 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     return reader.load(path)
 
 
+def read_id_list(spark: SparkSession, path: str, column: str = "courseid") -> DataFrame:
+    """A header CSV of ids (for example the courses a metrics run covers), repeats removed."""
+    return spark.read.option("header", True).csv(path).select(F.trim(F.col(column)).alias(column)).where(
+        F.col(column).isNotNull() & (F.col(column) != "")
+    ).distinct()
+
+
+def profiles_with_username(users: DataFrame) -> DataFrame:
+    """User rows with ``username``: first and last name joined by one space, nulls skipped."""
+    return users.withColumn("username", F.concat_ws(" ", "firstname", "lastname"))
+
+
 @dataclass
 class Tables:
     """Lazy accessor for the tables under one root folder.

@@ -91,3 +91,50 @@ def test_union_prefers_live_rows(spark):
     got = sorted((r.attempt_id, r.grand_total) for r in archive.union_live_archive(live, old.unionByName(other)).collect())
     assert got == [("1", "live"), ("2", "archived")]
     assert archive.union_live_archive(live, None).count() == 1
+
+
+def test_present_and_widen(spark):
+    from learnlake.plans.exports import widen_scores
+
+    df = spark.createDataFrame([("b1", "u", None, {"x": "1/2"}), ("b1", "v", "n", {"y": "3/4"})],
+                               "batchid string, userid string, name string, scores map<string,string>")
+    wide = widen_scores(df)
+    assert wide.columns == ["batchid", "userid", "name", "x", "y"]
+    out = sinks.present(wide, {"userid": "User UUID"}, order=["userid"], batch_column="batchid")
+    assert out.columns == ["User UUID", "batchid", "name", "x", "y"]
+    assert sorted(map(tuple, out.collect())) == [("u", "BatchId_b1", "", "1/2", ""), ("v", "BatchId_b1", "n", "", "3/4")]
+    assert sinks.ensure_columns(df, {"z": (0, "int")}).select("z").first()[0] == 0
+
+
+def test_envelope_ids_repeat_on_rerun(spark):
+    import json
+
+    df = spark.createDataFrame([("u1", "c1")], "userid string, courseid string")
+    env = sinks.envelope("BE_JOB_REQUEST", "courseid", "Course", F.struct(F.col("userid").alias("userId")),
+                         F.lit(1700000000000), key_cols=["userid", "courseid"])
+    a, b = df.select(env).first()[0], df.select(env).first()[0]
+    assert a == b and json.loads(a)["edata"] == {"userId": "u1"} and json.loads(a)["object"]["id"] == "c1"
+
+
+def test_consent_modes(spark):
+    from learnlake.operators.consent import apply_consent
+
+    rows = spark.createDataFrame([("u1", "r", "a@x"), ("u2", "r", "b@x"), ("u3", "open", "c@x")], "userid string, rootorgid string, email string")
+    flags = spark.createDataFrame([("u1", True), ("u3", True), ("u2", False)], "userid string, consented boolean")
+    cust = spark.createDataFrame([("open",)], "rootorgid string")
+    kept = apply_consent(rows, flags, ["userid"], ["email"], "drop", custodians=cust)
+    assert [r.userid for r in kept.collect()] == ["u1"]
+    blank = {r.userid: r.email for r in apply_consent(rows, flags, ["userid"], ["email"], "blank").collect()}
+    assert blank == {"u1": "a@x", "u2": "", "u3": "c@x"}
+
+
+def test_id_list_and_profile_cache(spark):
+    from learnlake.sources.tables import read_id_list
+
+    folder = fresh_dir()
+    with open(os.path.join(folder, "ids.csv"), "w") as fh:
+        fh.write("courseid\nc1\n c1\nc2\n\n")
+    assert sorted(r.courseid for r in read_id_list(spark, os.path.join(folder, "ids.csv")).collect()) == ["c1", "c2"]
+    prof = spark.createDataFrame([("u1", ["x"]), (None, ["y"])], "userid string, medium array<string>")
+    sinks.write_profiles(prof, os.path.join(folder, "cache"))
+    assert [tuple(r) for r in spark.read.parquet(os.path.join(folder, "cache")).collect()] == [("u1", '["x"]')]
