@@ -1,0 +1,79 @@
+"""Products whose input tables are not part of the sample data, on rows the tests build."""
+
+import datetime as dt
+import json
+
+from pyspark.sql import functions as F
+
+from learnlake.functions.crypto import encrypt_for_tests
+from learnlake.plans.certificates import migrate_certificates
+from learnlake.plans.declarations import declared_user_report
+from learnlake.plans.programmes import program_user_report
+
+KEY, SALT = "k" * 16, "s"  # made-up key and salt for the tests
+USERS = ("id string, firstname string, lastname string, email string, phone string, rootorgid string, "
+         "profilelocation string, profileusertypes string, framework map<string,array<string>>")
+
+
+def users(spark):
+    # Made-up people; contacts are encrypted here so decryption can be checked.
+    df = spark.createDataFrame([("u1", "Ada", "L", "ada@example.invalid", "111", "t1", "[]", '[{"type":"teacher"}]', None),
+                                ("u2", "Bo", None, "bo@example.invalid", None, "t1", "bad", None, None)], USERS)
+    return df.withColumn("email", encrypt_for_tests("email", KEY, SALT)).withColumn(
+        "phone", encrypt_for_tests("phone", KEY, SALT))
+
+
+def test_programme_report_gates_personal_data(spark):
+    progs = spark.createDataFrame(
+        [("p1", "u1", "P-1", "Maths \"Plus\"", True, {"district_name": "D2", "school_code": "9"}, "o", "Org", "teacher", None),
+         ("p1", "u2", "P-1", "Maths \"Plus\"", None, None, "o", "Org", "teacher", None)],
+        "program_id string, user_id string, program_externalId string, program_name string, pii_consent_required boolean, "
+        "user_locations map<string,string>, organisation_id string, organisation_name string, user_type string, user_sub_type string")
+    consents = spark.createDataFrame([("u1", "c", "p1", "Program", "ACTIVE", dt.datetime(2024, 5, 1))],
+                                     "user_id string, consumer_id string, object_id string, object_type string, status string, last_updated_on timestamp")
+    out = program_user_report(progs, consents, users(spark), KEY, SALT).collect()
+    assert [r["User UUID"] for r in out] == ["u2", "u1"]
+    u1 = out[1]
+    assert (u1["Email ID(On user consent)"], u1["Consent Provided"], u1["Consent Provided Date"]) == ("ada@example.invalid", "Yes", "01/05/2024")
+    assert out[0]["Email ID(On user consent)"] == "" and out[0]["District"] == ""
+    assert u1["Program Name"] == "'Maths \"Plus\"'" and u1["User Name(On user consent)"] == "'Ada L'"
+    no_pii = program_user_report(progs.where("user_id = 'u1'").withColumn("pii_consent_required", F.lit(False)),
+                                 consents, users(spark), KEY, SALT)
+    assert "Email ID(On user consent)" not in no_pii.columns and "Consent Provided" not in no_pii.columns
+
+
+def test_declared_report_needs_active_org_consent_and_a_provider(spark):
+    decl = spark.createDataFrame([("u1", "s1", "teacher", {"declared-email": "x", "declared-school-name": "S"}),
+                                  ("u2", "s1", "teacher", {}), ("u1", "s2", "teacher", {})],
+                                 "userid string, orgid string, persona string, userinfo map<string,string>")
+    decl = decl.withColumn("userinfo", F.map_concat(
+        "userinfo", F.create_map(
+            F.lit("declared-phone"), encrypt_for_tests(F.lit("222"), KEY, SALT))))
+    consents = spark.createDataFrame([("u1", "s1", "s1", "Organisation", "ACTIVE"), ("u2", "s1", "s1", "Organisation", "REVOKED"),
+                                      ("u1", "s2", "s2", "Organisation", "ACTIVE")],
+                                     "user_id string, consumer_id string, object_id string, object_type string, status string")
+    orgs = spark.createDataFrame([("s1", "School", "tn01", "tn01", "t1", "X1", True, "2"), ("s2", "Other", None, None, "t1", None, True, "2"),
+                                  ("t1", "Tenant", "tn01", "tn01", "t1", None, True, "5")],
+                                 "id string, orgname string, channel string, slug string, rootorgid string, externalid string, istenant boolean, organisationtype string")
+    members = spark.createDataFrame([("u1", "t1")], "userid string, organisationid string")
+    locs = spark.createDataFrame([], "id string, name string, type string")
+    out = declared_user_report(decl, consents, users(spark), members, orgs, locs, KEY, SALT).collect()
+    assert [(r.userid, r.provider, r.school_name, r.org_phone, r.org_email, r.profile_email, r.root_org) for r in out] == [
+        ("u1", "tn01", "S", "222", "x", "ada@example.invalid", "Tenant")]
+
+
+def test_certificate_migration_events_and_rejects(spark):
+    reg = spark.createDataFrame([
+        ("c1", False, dt.datetime(2021, 1, 2, 3, 4, 5), json.dumps({"badge": json.dumps({"name": "Course A", "criteria": {"narrative": "Gold"}})}),
+         json.dumps({"batchId": "b1", "courseId": "do_1"}), json.dumps({"id": "u1", "name": "Ada"})),
+        ("c2", True, dt.datetime(2021, 1, 2), "{}", json.dumps({"batchId": "b1", "courseId": "do_1"}), "{}"),
+        ("c3", False, dt.datetime(2021, 1, 2), json.dumps({"badge": json.dumps({"name": "B", "criteria": {"narrative": "Silver"}})}),
+         json.dumps({"batchId": "b1", "courseId": "do_1"}), json.dumps({"id": "u2"})),
+    ], "id string, isrevoked boolean, createdat timestamp, data string, related string, recipient string")
+    batches = spark.createDataFrame([("do_1", "b1", {"t": {"identifier": "t", "name": "gold", "url": "BASE/t.svg"}})],
+                                    "courseid string, batchid string, cert_templates map<string,map<string,string>>")
+    events, rejects = migrate_certificates(reg, batches, base_url="https://files.example.invalid", placeholder="BASE")
+    ev = [json.loads(r.value) for r in events.collect()]
+    assert len(ev) == 1 and ev[0]["edata"]["svgTemplate"] == "https://files.example.invalid/t.svg"
+    assert ev[0]["edata"]["issuedDate"] == "2021-01-02T03:04:05Z" and ev[0]["object"] == {"id": "u1", "type": "MigrateCertificate"}
+    assert [r.id for r in rejects.collect()] == ["c3"]
