@@ -24,14 +24,15 @@ KEY = ["userid", "courseid", "batchid"]
 def copy_table(spark: SparkSession, source: DataFrame, target_path: str, cluster_by=("batchid",)) -> DataFrame:
     """Replace the table at ``target_path`` with ``source`` and report rows read and written.
 
-    The source row count is observed during the write itself (no second scan), and the
-    written count is read back from the target's Parquet footers.
+    Rows are clustered by ``cluster_by`` with a rebalance, so a hot batch is split over
+    several tasks by adaptive execution.  The source row count is observed during the
+    write itself (no second scan), and the written count is read back from the target.
     """
     from pyspark.sql import Observation
 
     seen = Observation("copy")
     observed = source.observe(seen, F.count(F.lit(1)).alias("rows"))
-    out = observed.repartition(*cluster_by) if cluster_by else observed
+    out = observed.hint("rebalance", *cluster_by) if cluster_by else observed
     out.write.mode("overwrite").parquet(target_path)
     written = spark.read.parquet(target_path).count()
     return spark.createDataFrame([(int(seen.get["rows"]), int(written))], "source_rows bigint, written_rows bigint")

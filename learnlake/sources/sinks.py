@@ -35,8 +35,8 @@ def write_report(df: DataFrame, path: str, fmt: str = "csv", partition_by=(), la
     """Write a report, one folder per partition value (for example one per batch or tenant).
 
     ``labels`` renames columns to their report labels; string nulls become ''.
-    Rows are hash-partitioned on the partition columns first so each value is written
-    by one task instead of every task opening a file per value.
+    Rows are clustered on the partition columns first (a rebalance, which adaptive
+    execution splits when one value is hot) so each task writes few files.
     """
     out = df
     if labels:
@@ -49,7 +49,7 @@ def write_report(df: DataFrame, path: str, fmt: str = "csv", partition_by=(), la
         for c in complex_cols:
             out = out.withColumn(c, F.to_json(c))
     if partition_by:
-        out = out.repartition(*partition_by)
+        out = out.hint("rebalance", *partition_by)
     writer = out.write.mode(mode).partitionBy(*partition_by) if partition_by else out.write.mode(mode)
     if fmt == "csv":
         writer.option("header", True).csv(path)
@@ -94,7 +94,7 @@ def write_profiles(df: DataFrame, path: str, key: str = "userid", mode: str = "o
     for f in out.schema.fields:
         if f.dataType.typeName() in ("array", "map", "struct"):
             out = out.withColumn(f.name, F.to_json(f.name))
-    out.repartition(key).write.mode(mode).parquet(path)
+    out.hint("rebalance", key).write.mode(mode).parquet(path)
 
 
 def check_unique(changes: DataFrame, keys: list[str]) -> None:
@@ -132,7 +132,7 @@ def delete_keys(target: DataFrame, rows: DataFrame, keys: list[str]) -> tuple[Da
 
 def write_snapshot(df: DataFrame, path: str, cluster_by=()) -> str:
     """Write a new immutable snapshot (optionally clustered by columns) and return its path."""
-    out = df.repartition(*cluster_by) if cluster_by else df
+    out = df.hint("rebalance", *cluster_by) if cluster_by else df
     out.write.mode("errorifexists").parquet(path)
     return path
 
@@ -180,7 +180,7 @@ def merge_days(history_path: str, rows: DataFrame, day_col: str = "day") -> None
     Dynamic partition overwrite rewrites only the touched day folders, so re-running a
     day is idempotent and a stop between days leaves every finished day in place.
     """
-    (rows.repartition(day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_col).parquet(history_path))
 
 
