@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from learnlake.plans import telemetry as pt
 from learnlake.streaming.changelog import batch_writer, current_state
-from learnlake.streaming.events import read_lines, stream_events
+from learnlake.streaming.events import read_lines, stream_events, stream_quarantine, use_rocksdb_state
 
 STATE_SCHEMA = (
     "user_id string, course_id string, batch_id string, content_id string, attempt_id string, answers bigint, "
@@ -29,6 +29,7 @@ def run_assess_messages(spark: SparkSession, landing: str, enrolments: DataFrame
                         checkpoint: str, log_path: str, max_files_per_trigger: int | None = None,
                         quarantine_path: str | None = None) -> DataFrame:
     """Consume everything available (restarting from ``checkpoint``) and return the current messages."""
+    use_rocksdb_state(spark)
     lines = read_lines(spark, landing, max_files_per_trigger)
     updates = assess_message_updates(lines, enrolments, catalog)
     query = (
@@ -36,7 +37,6 @@ def run_assess_messages(spark: SparkSession, landing: str, enrolments: DataFrame
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/messages").trigger(availableNow=True).start()
     )
     if quarantine_path:
-        from learnlake.streaming.events import stream_quarantine
         q2 = (stream_quarantine(read_lines(spark, landing, max_files_per_trigger)).writeStream.format("parquet")
               .option("path", quarantine_path).option("checkpointLocation", f"{checkpoint.rstrip('/')}/quarantine")
               .trigger(availableNow=True).start())

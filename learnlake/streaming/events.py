@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from learnlake.sources import telemetry as tl
 
 LINE_SCHEMA = "line string, received_at timestamp"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (local disk plus checkpointed changelogs), not the JVM heap.
+
+    Only applied where the session still has Spark's default provider, so a deployment's
+    own choice stands; a query restarted from a checkpoint keeps the provider it began with.
+    """
+    current = spark.conf.get(STATE_STORE, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE, ROCKSDB)
 
 
 def read_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
