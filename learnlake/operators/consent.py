@@ -29,3 +29,15 @@ def apply_consent(df: DataFrame, flags: DataFrame, keys: list[str], pii: list[st
             rows = rows.withColumn(c, F.when(ok, F.col(c)).otherwise(F.lit("")))
         return rows.drop("_consented")
     raise ValueError(f"unknown consent mode: {mode}")
+
+
+def resolve_policy(requests: DataFrame, policies: DataFrame, tenant_col: str = "tenant_id",
+                   level_col: str = "security_level") -> DataFrame:
+    """Security level per request: the request's own level when non-empty, else its tenant's.
+
+    ``policies`` holds one row per tenant (tenant_id, security_level, pii_fields); the
+    tenant's list of personal-data fields rides along for the caller's checks.
+    """
+    p = policies.select(F.col("tenant_id").alias(tenant_col), F.col("security_level").alias("_tenant_level"), "pii_fields")
+    rows = requests.join(p, tenant_col, "left")
+    return rows.withColumn(level_col, F.coalesce(F.nullif(F.col(level_col), F.lit("")), F.col("_tenant_level"))).drop("_tenant_level")

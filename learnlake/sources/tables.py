@@ -44,6 +44,15 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     return reader.load(path)
 
 
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+              predicates: list[str] | None = None) -> DataFrame:
+    """Scan a relational table; filters applied to the result are pushed to the database.
+
+    ``predicates`` splits the read into one partition per condition.
+    """
+    return spark.read.jdbc(url, table, predicates=predicates, properties=properties or {})
+
+
 def read_id_list(spark: SparkSession, path: str, column: str = "courseid") -> DataFrame:
     """A header CSV of ids (for example the courses a metrics run covers), repeats removed."""
     return spark.read.option("header", True).csv(path).select(F.trim(F.col(column)).alias(column)).where(

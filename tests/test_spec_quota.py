@@ -68,3 +68,23 @@ def test_positions_match_a_window_when_one_group_is_hot(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
     slices = got.where("tenant = 'hot'").count()
     assert slices == 600
+
+
+def test_policy_prefers_the_request_level(spark):
+    from learnlake.operators.consent import resolve_policy
+
+    req = spark.createDataFrame([("r1", "t1", ""), ("r2", "t1", "TEXT_KEY"), ("r3", "t9", None)],
+                                "request_id string, tenant_id string, security_level string")
+    pol = spark.createDataFrame([("t1", "PLAIN_DATASET", ["email", "phone"])], "tenant_id string, security_level string, pii_fields array<string>")
+    got = {r.request_id: (r.security_level, r.pii_fields) for r in resolve_policy(req, pol).collect()}
+    assert got == {"r1": ("PLAIN_DATASET", ["email", "phone"]), "r2": ("TEXT_KEY", ["email", "phone"]), "r3": (None, None)}
+
+
+def test_full_refresh_keeps_anonymous_rows(spark):
+    from learnlake.plans.users import full_refresh_cache
+
+    prev = spark.createDataFrame([("a", "Anonymous", "old"), ("b", None, "old"), ("c", "Validated", "old"), ("d", "Anonymous", "old")],
+                                 "userid string, signin_type string, orgname string")
+    new = spark.createDataFrame([("c", "Validated", "new"), ("d", "Validated", "new")], "userid string, signin_type string, orgname string")
+    got = sorted(map(tuple, full_refresh_cache(prev, new).collect()))
+    assert got == [("a", "Anonymous", "old"), ("b", None, "old"), ("c", "Validated", "new"), ("d", "Validated", "new")]
