@@ -10,7 +10,7 @@ checkpointed once so both passes see the same partition boundaries.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlake.session import ensure_checkpoint_dir

@@ -7,7 +7,6 @@ any micro-batch sizes and across restarts from the checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from learnlake.plans import telemetry as pt
 from learnlake.streaming.changelog import batch_writer, current_state

@@ -1,6 +1,7 @@
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from learnlake.plans import telemetry as pt
@@ -10,8 +11,8 @@ from learnlake.streaming.play_minutes import run_play_minutes
 
 
 def land(lines, landing, parts):
-    """Deliver the lines as files in received_at order, ``parts`` files."""
-    ordered = lines.withColumn("_n", F.ntile(len(parts)).over(__import__("pyspark.sql").sql.Window.orderBy("received_at", "line")))
+    """Deliver the chunks ``parts`` (of six, in received_at order) as one file each."""
+    ordered = lines.withColumn("_n", F.ntile(6).over(Window.orderBy("received_at", "line")))
     for i in parts:
         ordered.where(F.col("_n") == i + 1).drop("_n").coalesce(1).write.parquet(os.path.join(landing, f"chunk={i:03d}"))
 
