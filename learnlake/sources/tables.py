@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnlake.schemas import SCHEMAS
 from learnlake.session import configure
 
 TABLE_NAMES = (
@@ -69,8 +70,8 @@ def profiles_with_username(users: DataFrame) -> DataFrame:
 class Tables:
     """Lazy accessor for the tables under one root folder.
 
-    ``Tables(spark, root).user_enrolments`` scans on first use and reuses the same
-    DataFrame afterwards, so self-joins share one scan node.
+    ``Tables(spark, root).user_enrolments`` scans on first use with the table's declared
+    schema and reuses the same DataFrame afterwards, so self-joins share one scan node.
     """
 
     spark: SparkSession
@@ -84,5 +85,5 @@ class Tables:
         if name.startswith("_") or name not in TABLE_NAMES:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            self._cache[name] = read_table(self.spark, self.root, name, schema=SCHEMAS[name])
         return self._cache[name]
