@@ -21,7 +21,9 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
-    # Recursive tree walks (course hierarchies) must not be cut short by the row guard.
+    # Recursive walks (course trees, location chains) must not be cut short by the
+    # default depth (100) or row (1,000,000) guards; cycles are stopped by the walks.
+    "spark.sql.cteRecursionLevelLimit": "-1",
     "spark.sql.cteRecursionRowLimit": "-1",
 }
 

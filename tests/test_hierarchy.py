@@ -61,3 +61,13 @@ def test_content_completion_rates_ignore_non_leaves(spark):
     )
     got = {r.content_id: (r.enrolments, r.started, r.done) for r in content_completion_rates(enr, trees(spark)).collect()}
     assert got == {"a": (3, 1, 1), "b": (3, 1, 0), "x": (3, 0, 0)}
+
+
+def test_walk_has_no_depth_limit(spark):
+    node = {"identifier": "leaf"}
+    for i in range(120):
+        node = {"identifier": f"n{i}", "children": [node]}
+    df = spark.createDataFrame([("deep", json.dumps(node))], "identifier string, hierarchy string")
+    nodes = h.flatten_hierarchy(spark, df)
+    assert nodes.agg({"depth": "max"}).first()[0] == 120
+    assert nodes.count() == 121
