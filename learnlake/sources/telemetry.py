@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnlake.functions.jsontext import is_json_object
 
-HEAD_SCHEMA = "eid string, mid string, ets double"
+HEAD_SCHEMA = "eid string, mid string, ets double, _corrupt string"
+# Malformed text (truncated lines, non-objects, a non-numeric ets) lands in this column,
+# so one parse both reads the head fields and checks the whole line.
+HEAD_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
 
 EVENT_SCHEMA = (
     "eid string, ets double, mid string, uid string, "
@@ -29,9 +31,10 @@ EVENT_SCHEMA = (
 LATE_AFTER = "INTERVAL 1 DAY"
 
 
-def _valid(head: Column, line: Column) -> Column:
+def _valid(head: Column) -> Column:
     return (
-        is_json_object(line)
+        head.isNotNull()
+        & head["_corrupt"].isNull()
         & (F.coalesce(head["eid"], F.lit("")) != "")
         & (F.coalesce(head["mid"], F.lit("")) != "")
         & head["ets"].isNotNull()
@@ -40,9 +43,9 @@ def _valid(head: Column, line: Column) -> Column:
 
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid lines with their head fields, quarantined lines with received_at)."""
-    head = F.from_json("line", HEAD_SCHEMA)
+    head = F.from_json("line", HEAD_SCHEMA, HEAD_OPTIONS)
     tagged = lines.select("line", "received_at", head.alias("h"))
-    ok = _valid(F.col("h"), F.col("line"))
+    ok = F.coalesce(_valid(F.col("h")), F.lit(False))
     return tagged.where(ok), tagged.where(~ok).select("line", "received_at")
 
 
