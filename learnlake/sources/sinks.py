@@ -97,6 +97,18 @@ def write_profiles(df: DataFrame, path: str, key: str = "userid", mode: str = "o
     out.hint("rebalance", key).write.mode(mode).parquet(path)
 
 
+def snapshot_rollup(df: DataFrame, dims: list[str], renames: dict | None = None, day_col: str | None = None,
+                    count_as: str | None = "count") -> DataFrame:
+    """Analytics-store rollup: rename fields, then collapse identical dimension rows (per day
+    when ``day_col`` is given) into one segment row, optionally counting the rows folded in."""
+    renames = renames or {}
+    out = df.select(*[F.col(c).alias(renames.get(c, c)) for c in df.columns])
+    keys = ([day_col] if day_col else []) + [renames.get(c, c) for c in dims]
+    if count_as:
+        return out.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_as))
+    return out.select(*keys).distinct()
+
+
 def check_unique(changes: DataFrame, keys: list[str]) -> None:
     """Reject change sets that carry one key twice (a bounded check: it stops at the first hit)."""
     if changes.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count() > 0:

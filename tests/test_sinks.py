@@ -138,3 +138,29 @@ def test_id_list_and_profile_cache(spark):
     prof = spark.createDataFrame([("u1", ["x"]), (None, ["y"])], "userid string, medium array<string>")
     sinks.write_profiles(prof, os.path.join(folder, "cache"))
     assert [tuple(r) for r in spark.read.parquet(os.path.join(folder, "cache")).collect()] == [("u1", '["x"]')]
+
+
+def test_dated_report_and_latest_copy(spark):
+    root = fresh_dir()
+    df = spark.createDataFrame([("b1", "x"), ("b2", None)], "batchid string, v string")
+    dated, latest = sinks.write_dated_report(df, root, "summary", dt.date(2024, 5, 6), fmt="json", partition_by=["batchid"])
+    assert dated.endswith("summary/20240506") and latest.endswith("summary/latest")
+    for path in (dated, latest):
+        got = sorted((r.batchid, r.v) for r in spark.read.json(path).collect())
+        assert got == [("b1", "x"), ("b2", "")]
+
+
+def test_rollup_collapses_identical_rows(spark):
+    df = spark.createDataFrame([(dt.date(2024, 1, 1), "c", "b", 1), (dt.date(2024, 1, 1), "c", "b", 1), (dt.date(2024, 1, 2), "c", "b", 2)],
+                               "day date, courseid string, batchid string, status int")
+    got = sorted(map(tuple, sinks.snapshot_rollup(df, ["courseid", "status"], {"courseid": "collectionId"}, "day").collect()))
+    assert got == [(dt.date(2024, 1, 1), "c", 1, 2), (dt.date(2024, 1, 2), "c", 2, 1)]
+
+
+def test_oversize_messages_go_to_rejects(spark):
+    from learnlake.plans.telemetry import replay_messages
+
+    df = spark.createDataFrame([("u", "c", "b", "x", "a", 1, ["q"] * 3), ("u", "c", "b", "y", "a", 1, ["q" * 50] * 40)],
+                               "user_id string, course_id string, batch_id string, content_id string, attempt_id string, answers int, question_ids array<string>")
+    ok, rejected = replay_messages(df, max_bytes=1000)
+    assert [r.content_id for r in ok.collect()] == ["x"] and [r.content_id for r in rejected.collect()] == ["y"]
