@@ -17,6 +17,7 @@ from learnlake.plans.telemetry import activity_bounds
 from learnlake.sources import sinks
 from learnlake.sources import telemetry as tl
 from learnlake.sources.tables import Tables
+from learnlake.session import ensure_checkpoint_dir
 
 KEY = ["userid", "courseid", "batchid"]
 
@@ -46,9 +47,12 @@ def reconcile_changes(enrolments: DataFrame, batches: DataFrame, trees: DataFram
     """All enrolment repairs as one change set keyed by enrolment.
 
     Columns are null where a repair does not touch a row; ``repairs`` names what changed.
-    Pending certificate events are carried as their message id.
+    Pending certificate events are carried as their message id.  The activity bounds feed
+    two repairs that read different columns of them, so they are checkpointed once (in the
+    shared checkpoint folder) instead of parsing the telemetry twice.
     """
-    bounds = activity_bounds(tl.events(lines))
+    ensure_checkpoint_dir(enrolments.sparkSession)
+    bounds = activity_bounds(tl.events(lines)).checkpoint()
     pruned = en.prune_stale_progress(enrolments, trees).select(*KEY, "contentstatus", F.lit("prune").alias("r1"))
     done = en.completion_repairs(enrolments, trees, batches, bounds).select(*KEY, "status", "completedon", F.lit("complete").alias("r2"))
     certs = en.pending_certificates(enrolments, batches).select(*KEY, F.col("message_id").alias("certificate_event"), F.lit("certificate").alias("r3"))
