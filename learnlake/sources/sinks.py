@@ -57,6 +57,40 @@ def write_report(df: DataFrame, path: str, fmt: str = "csv", partition_by=(), la
         writer.format(fmt).save(path)
 
 
+def finished_partitions(spark: SparkSession, path: str, column: str, fmt: str = "csv") -> DataFrame | None:
+    """Values of ``column`` already committed under ``path`` (None when nothing is there yet)."""
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        reader = spark.read.format(fmt)
+        if fmt == "csv":
+            reader = reader.option("header", True)
+        done = reader.load(path).select(F.col(column).cast("string").alias(column)).distinct()
+        done.limit(1).count()
+        return done
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def write_resumable(df: DataFrame, path: str, partition_col: str, fmt: str = "csv", labels: dict | None = None) -> None:
+    """Write one folder per ``partition_col`` value, skipping values a previous run committed.
+
+    Spark's commit protocol publishes a job's files only when the job succeeds, so the
+    folders present under ``path`` are exactly the finished partitions of earlier runs;
+    a restarted run appends the rest.
+    """
+    label = (labels or {}).get(partition_col, partition_col)
+    done = finished_partitions(df.sparkSession, path, label, fmt)
+    if done is None:
+        todo = df
+    else:
+        finished = done.select(F.col(label).alias("_done"))
+        todo = df.join(finished, df[partition_col].cast("string") == F.col("_done"), "left_anti")
+    write_report(todo, path, fmt=fmt, partition_by=[partition_col], labels=labels, mode="append")
+
+
 def write_dated_report(df: DataFrame, root: str, report: str, day: dt.date, **kw) -> tuple[str, str]:
     """Write the report under ``<root>/<report>/<yyyyMMdd>`` and a ``latest`` copy."""
     dated = f"{root.rstrip('/')}/{report}/{stamp(day)}"

@@ -164,3 +164,15 @@ def test_oversize_messages_go_to_rejects(spark):
                                "user_id string, course_id string, batch_id string, content_id string, attempt_id string, answers int, question_ids array<string>")
     ok, rejected = replay_messages(df, max_bytes=1000)
     assert [r.content_id for r in ok.collect()] == ["x"] and [r.content_id for r in rejected.collect()] == ["y"]
+
+
+def test_resumable_write_skips_finished_partitions(spark):
+    out = os.path.join(fresh_dir(), "progress")
+    first = spark.createDataFrame([("b1", "u1", "x"), ("b1", "u2", "y")], "batchid string, userid string, v string")
+    sinks.write_resumable(first, out, "batchid")
+    # A restarted run over more batches: b1 is already written and must not be duplicated.
+    again = spark.createDataFrame([("b1", "u1", "changed"), ("b2", "u3", "z")], "batchid string, userid string, v string")
+    sinks.write_resumable(again, out, "batchid")
+    sinks.write_resumable(again, out, "batchid")
+    got = sorted(tuple(r) for r in spark.read.option("header", True).csv(out).select("batchid", "userid", "v").collect())
+    assert got == [("b1", "u1", "x"), ("b1", "u2", "y"), ("b2", "u3", "z")]
