@@ -92,11 +92,22 @@ def write_resumable(df: DataFrame, path: str, partition_col: str, fmt: str = "cs
 
 
 def write_dated_report(df: DataFrame, root: str, report: str, day: dt.date, **kw) -> tuple[str, str]:
-    """Write the report under ``<root>/<report>/<yyyyMMdd>`` and a ``latest`` copy."""
+    """Write the report under ``<root>/<report>/<yyyyMMdd>`` and a ``latest`` copy.
+
+    The copy is made from the files just written, so the report's plan runs once.
+    """
     dated = f"{root.rstrip('/')}/{report}/{stamp(day)}"
     latest = f"{root.rstrip('/')}/{report}/latest"
     write_report(df, dated, **kw)
-    write_report(df, latest, **kw)
+    fmt = kw.get("fmt", "csv")
+    reader = df.sparkSession.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    written = reader.load(dated)
+    copy_kw = {k: v for k, v in kw.items() if k not in ("labels",)}
+    if kw.get("labels") and kw.get("partition_by"):
+        copy_kw["partition_by"] = [kw["labels"].get(c, c) for c in kw["partition_by"]]
+    write_report(written, latest, **copy_kw)
     return dated, latest
 
 
