@@ -94,3 +94,21 @@ def test_quantiles_are_within_rank_tolerance(spark, data_dir):
             target, slack = math.ceil(p * n), max(1, math.ceil(0.01 * n))
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert any(abs(k - target) <= slack for k in ranks)
+
+
+def test_incremental_refresh_upserts_back_to_the_full_build(spark, data_dir):
+    import datetime as dt
+
+    from learnlake.plans import users
+
+    t = Tables(spark, os.path.join(data_dir, "sf0.01"))
+    args = (t.user_accounts, t.user_memberships, t.organisations, t.locations)
+    full = users.build_user_profiles(*args).select(*users.REFRESH_COLUMNS)
+    changed = users.refresh_user_profiles(*args, since=dt.date(2024, 6, 1))
+    n = changed.count()
+    assert 0 < n < full.count()
+    stale = full.select("userid", *[F.lit(None).cast("string").alias(c) if c != "userid" else F.col(c)
+                                    for c in users.REFRESH_COLUMNS if c != "userid"])
+    stale = stale.join(changed.select("userid"), "userid", "left_semi").unionByName(full.join(changed.select("userid"), "userid", "left_anti"))
+    rebuilt = sinks.upsert(stale, changed, ["userid"])
+    assert sorted(map(tuple, rebuilt.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
