@@ -89,11 +89,13 @@ def main(argv=None) -> None:
     parser.add_argument("--out", required=True, help="folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--partition-by", action="append", default=[], help="write one folder per value of this column")
+    parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append"],
+                        help="what to do when --out already holds output (default: stop with an error)")
     args = parser.parse_args(argv)
     spark = configure(SparkSession.builder.appName(f"learnlake-{args.product}").getOrCreate())
     ensure_checkpoint_dir(spark)
     result = PRODUCTS[args.product](spark, args.tables)
-    write_report(result, args.out, fmt=args.format, partition_by=args.partition_by)
+    write_report(result, args.out, fmt=args.format, partition_by=args.partition_by, mode=args.mode)
 
 
 if __name__ == "__main__":

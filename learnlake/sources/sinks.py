@@ -31,10 +31,11 @@ def stamp(day: dt.date) -> str:
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "csv", partition_by=(), labels: dict | None = None,
-                 mode: str = "overwrite") -> None:
+                 mode: str = "errorifexists") -> None:
     """Write a report, one folder per partition value (for example one per batch or tenant).
 
-    ``labels`` renames columns to their report labels; string nulls become ''.
+    ``labels`` renames columns to their report labels; string nulls become ''.  Existing
+    output at ``path`` is an error unless the caller passes another ``mode``.
     Rows are clustered on the partition columns first (a rebalance, which adaptive
     execution splits when one value is hot) so each task writes few files.
     """
@@ -133,7 +134,7 @@ def ensure_columns(df: DataFrame, defaults: dict) -> DataFrame:
     return out
 
 
-def write_profiles(df: DataFrame, path: str, key: str = "userid", mode: str = "overwrite") -> None:
+def write_profiles(df: DataFrame, path: str, key: str = "userid", mode: str = "errorifexists") -> None:
     """Write the profile cache: rows without a key dropped, arrays and maps stored as JSON text."""
     out = df.where(F.col(key).isNotNull())
     for f in out.schema.fields:
@@ -222,11 +223,12 @@ def envelope(eid: str, object_id, object_type: str, edata, ets, actor_id: str =
     ))
 
 
-def write_events(df: DataFrame, path_or_topic: str, dry_run: bool = True, key_cols=(), kafka_options: dict | None = None) -> None:
+def write_events(df: DataFrame, path_or_topic: str, dry_run: bool = True, key_cols=(), kafka_options: dict | None = None,
+                 mode: str = "errorifexists") -> None:
     """Send messages to a topic, or on a dry run write them as JSON lines to files."""
     msgs = event_messages(df, key_cols)
     if dry_run:
-        msgs.select("value").write.mode("overwrite").text(path_or_topic)
+        msgs.select("value").write.mode(mode).text(path_or_topic)
     else:
         (msgs.write.format("kafka").options(**(kafka_options or {})).option("topic", path_or_topic).save())
 
