@@ -105,9 +105,9 @@ class Machine:
         return 1 / (1 + np.exp(-np.clip(self.margin(*self.assemble(rows))[0].astype(np.float64), -30, 30)))
 
 
-def train(rows: list, labels: np.ndarray, epochs: int = 12, rate: float = 0.05, decay: float = 1e-5, batch: int = 128,
+def train(rows: list, labels: np.ndarray, steps: int = 500, rate: float = 0.05, decay: float = 1e-5, batch: int = 128,
           seed: int = 7) -> Machine:
-    """Fit by stochastic gradient descent with per-weight steps; one class alone gives its own constant score."""
+    """Fit by about ``steps`` batches of gradient descent, however few the rows; one class alone gives its own constant score."""
     chance = np.random.default_rng(seed)
     statistics = np.array([s for _, _, s in rows]) if rows else np.zeros((1, STATISTICS), np.float32)
     share = (labels.sum() + 1) / (len(labels) + 2)
@@ -117,8 +117,8 @@ def train(rows: list, labels: np.ndarray, epochs: int = 12, rate: float = 0.05,
         statistics.mean(0), np.maximum(statistics.std(0), 1e-3))
     if len(np.unique(labels)) < 2:
         return machine
-    steps = np.full(BUCKETS + STATISTICS, 1e-2, np.float32), np.full((BUCKETS + STATISTICS, RANK), 1e-2, np.float32)
-    for _ in range(epochs):
+    slopes = np.full(BUCKETS + STATISTICS, 1e-2, np.float32), np.full((BUCKETS + STATISTICS, RANK), 1e-2, np.float32)
+    for _ in range(-(-steps * batch // len(rows))):
         order = chance.permutation(len(rows))
         for chosen in np.split(order, range(batch, len(order), batch)):
             ids, values, starts = machine.assemble([rows[i] for i in chosen])
@@ -130,10 +130,10 @@ def train(rows: list, labels: np.ndarray, epochs: int = 12, rate: float = 0.05,
             # Sum the slopes of a feature over the rows that have it.
             by_id = np.argsort(ids, kind="stable")
             used, first = np.unique(ids[by_id], return_index=True)
-            for weights, step, g in ((machine.linear, steps[0], each), (machine.factors, steps[1], slope)):
+            for weights, sums, g in ((machine.linear, slopes[0], each), (machine.factors, slopes[1], slope)):
                 g = np.add.reduceat(g[by_id], first) + decay * weights[used]
-                step[used] += g * g
-                weights[used] -= rate * g / np.sqrt(step[used])
+                sums[used] += g * g
+                weights[used] -= rate * g / np.sqrt(sums[used])
             machine.bias -= rate * float(error.sum())
     return machine
 
