@@ -120,16 +120,11 @@ def course_consumption_report_job(spark: SparkSession, root: str) -> DataFrame:
     return course_consumption_report(t.telemetry_lines, t.content_catalog, t.course_batches)
 
 
-EXACT_BELOW = 150
+def approx_daily_active_learners(events: DataFrame) -> DataFrame:
+    """Events and distinct learners per day and course.
 
-
-def approx_daily_active_learners(events: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct learners per day and course: HyperLogLog++ for large groups, exact for small ones.
-
-    A first aggregation gives every group its sketch estimate; only groups whose estimate
-    is small are counted exactly in a second, semi-joined aggregation, so exact distinct
-    counting never touches a large group.  Events are already one per message id, so the
-    event count is exact.
+    Events collapse to one row per learner first, which are then counted, so no task holds the
+    learners of a group and the figures are exact at any size.
     """
     e = F.col("e")
     user = F.coalesce(e["uid"], e["actor"]["id"])
@@ -137,14 +132,9 @@ def approx_daily_active_learners(events: DataFrame, rsd: float = 0.01, exact_bel
     active = events.select(F.to_date("event_time").alias("day"), user.alias("user_id"), course.alias("course_id")).where(
         F.col("course_id").isNotNull() & (F.coalesce("user_id", F.lit("")) != "")
     )
-    keys = ["day", "course_id"]
-    approx = active.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("exact_events"), F.approx_count_distinct("user_id", rsd).alias("estimate")
-    )
-    small = approx.where(F.col("estimate") <= exact_below).select(*keys)
-    exact = active.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct("user_id").alias("exact"))
-    return approx.join(exact, keys, "left").select(
-        *keys, "exact_events", F.coalesce("exact", "estimate").alias("learners")
+    learners = active.groupBy("day", "course_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return learners.groupBy("day", "course_id").agg(
+        F.sum("n").alias("exact_events"), F.count(F.lit(1)).alias("learners")
     )
 
 

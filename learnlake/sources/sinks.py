@@ -11,8 +11,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from learnlake.session import ensure_checkpoint_dir
 
@@ -63,10 +64,8 @@ def finished_partitions(spark: SparkSession, path: str, column: str, fmt: str =
     from pyspark.sql.utils import AnalysisException
 
     try:
-        reader = spark.read.format(fmt)
-        if fmt == "csv":
-            reader = reader.option("header", True)
-        done = reader.load(path).select(F.col(column).cast("string").alias(column)).distinct()
+        # Declared as text: inferred types would turn an id like 0114 into 114.
+        done = spark.read.format(fmt).schema(f"`{column}` string").load(path).distinct()
         done.limit(1).count()
         return done
     except AnalysisException as err:
@@ -93,22 +92,22 @@ def write_resumable(df: DataFrame, path: str, partition_col: str, fmt: str = "cs
 
 
 def write_dated_report(df: DataFrame, root: str, report: str, day: dt.date, **kw) -> tuple[str, str]:
-    """Write the report under ``<root>/<report>/<yyyyMMdd>`` and a ``latest`` copy.
+    """Write the report under ``<root>/<report>/<yyyyMMdd>`` and replace the ``latest`` copy.
 
-    The copy is made from the files just written, so the report's plan runs once.
+    The copy is made from the files just written, so the report's plan runs once.  An existing
+    dated folder is an error unless the caller passes another ``mode``.
     """
     dated = f"{root.rstrip('/')}/{report}/{stamp(day)}"
     latest = f"{root.rstrip('/')}/{report}/latest"
     write_report(df, dated, **kw)
     fmt = kw.get("fmt", "csv")
-    reader = df.sparkSession.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    written = reader.load(dated)
-    copy_kw = {k: v for k, v in kw.items() if k not in ("labels",)}
-    if kw.get("labels") and kw.get("partition_by"):
-        copy_kw["partition_by"] = [kw["labels"].get(c, c) for c in kw["partition_by"]]
-    write_report(written, latest, **copy_kw)
+    labels = kw.get("labels") or {}
+    parts = [labels.get(c, c) for c in kw.get("partition_by", ())]
+    # The report's own types (text in CSV), since inferred ones would change ids like 0114.
+    fields = [T.StructField(labels.get(f.name, f.name), T.StringType() if fmt == "csv" else f.dataType) for f in df.schema.fields]
+    schema = T.StructType([f for f in fields if f.name not in parts] + [f for f in fields if f.name in parts])
+    written = df.sparkSession.read.format(fmt).schema(schema).option("header", True).load(dated)
+    write_report(written, latest, fmt=fmt, partition_by=parts, mode="overwrite")
     return dated, latest
 
 
@@ -165,11 +164,15 @@ def upsert(target: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
     """Insert or update rows by key, touching only the columns the change set supplies.
 
     A supplied column replaces the stored value even when the new value is null; columns
-    the change set does not carry keep their stored values.  New keys get nulls there.
+    the change set does not carry keep their stored values.  New keys get nulls there.  The
+    result fails when it is computed if ``changes`` repeat a key, as either row could win.
     """
     supplied = [c for c in changes.columns if c not in keys]
     t = target.alias("t")
-    c = changes.withColumn("_present", F.lit(True)).alias("c")
+    # Rows of a key are already together for the join, so looking at the next one moves no data.
+    following = F.lead(F.lit(True)).over(Window.partitionBy(*keys).orderBy(F.lit(1)))
+    repeated = F.raise_error(F.lit(f"change set repeats a key over {keys}")).cast("boolean")
+    c = changes.withColumn("_present", F.when(following, repeated).otherwise(F.lit(True))).alias("c")
     joined = t.join(c, keys, "full_outer")
     cols = []
     for name in target.columns:
@@ -257,9 +260,11 @@ def seal_files(files: DataFrame, text_key: str, level: str = SEAL_LEVEL) -> Data
     """Encrypt each file with a fresh 256-bit content key (AES-GCM), wrapped by the text key.
 
     ``files`` is a ``binaryFile`` scan (path, content).  The content key is drawn per file
-    on the executor; only its wrapped form leaves the row.
+    on the executor; only its wrapped form leaves the row.  It comes from the random first
+    twelve bytes that each AES-GCM encryption draws from the platform's secure generator.
     """
-    keyed = files.select("path", "content", F.unhex(F.sha2(F.concat(F.uuid(), F.col("path")), 256)).alias("_k"))
+    draws = [F.substring(F.aes_encrypt(F.concat("path", F.lit(f"#{i}")), _wrap_key(text_key), F.lit("GCM")), 1, 12) for i in range(3)]
+    keyed = files.select("path", "content", F.unhex(F.sha2(F.concat(*draws), 256)).alias("_k"))
     return keyed.select(
         "path",
         F.lit(level).alias("level"),

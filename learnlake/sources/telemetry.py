@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-HEAD_SCHEMA = "eid string, mid string, ets double, _corrupt string"
-# Malformed text (truncated lines, non-objects, a non-numeric ets) lands in this column,
-# so one parse both reads the head fields and checks the whole line.
-HEAD_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+# Variant fields keep the JSON type, which tells the number 5 from the text "5".
+HEAD_SCHEMA = "array<struct<eid: variant, mid: variant, ets: variant>>"
+NUMBER = "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
+# Event times beyond this many milliseconds don't fit a timestamp.
+LAST_TIME = 9e15
 
 EVENT_SCHEMA = (
     "eid string, ets double, mid string, uid string, "
@@ -31,21 +32,25 @@ EVENT_SCHEMA = (
 LATE_AFTER = "INTERVAL 1 DAY"
 
 
-def _valid(head: Column) -> Column:
-    return (
-        head.isNotNull()
-        & head["_corrupt"].isNull()
-        & (F.coalesce(head["eid"], F.lit("")) != "")
-        & (F.coalesce(head["mid"], F.lit("")) != "")
-        & head["ets"].isNotNull()
-    )
+def event_time(ets: Column) -> Column:
+    """Epoch milliseconds as a timestamp; null if no timestamp can hold them."""
+    return F.when(F.abs(ets) < LAST_TIME, F.timestamp_millis(ets.cast("long")))
 
 
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid lines with their head fields, quarantined lines with received_at)."""
-    head = F.from_json("line", HEAD_SCHEMA, HEAD_OPTIONS)
-    tagged = lines.select("line", "received_at", head.alias("h"))
-    ok = F.coalesce(_valid(F.col("h")), F.lit(False))
+    """(valid lines with their head fields, quarantined lines with received_at).
+
+    A line is parsed as the only element of a list, so that text after the object makes it malformed.
+    """
+    def text(field: str) -> Column:
+        value = F.col(f"_head.{field}")
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+    ets = F.when(F.schema_of_variant("_head.ets").rlike(NUMBER), F.try_variant_get("_head.ets", "$", "double"))
+    parsed = lines.select("line", "received_at", F.from_json(F.concat(F.lit("["), "line", F.lit("]")), HEAD_SCHEMA).alias("_all"))
+    head = parsed.select("line", "received_at", F.when(F.size("_all") == 1, F.get("_all", 0)).alias("_head"))
+    tagged = head.select("line", "received_at", F.struct(text("eid").alias("eid"), text("mid").alias("mid"), ets.alias("ets")).alias("h"))
+    ok = (F.coalesce("h.eid", F.lit("")) != "") & (F.coalesce("h.mid", F.lit("")) != "") & F.col("h.ets").isNotNull()
     return tagged.where(ok), tagged.where(~ok).select("line", "received_at")
 
 
@@ -65,7 +70,7 @@ def events(lines: DataFrame) -> DataFrame:
         F.col("first.received_at").alias("received_at"),
         F.col("first.line").alias("line"),
         F.from_json("first.line", EVENT_SCHEMA).alias("e"),
-    ).withColumn("event_time", F.timestamp_millis(F.col("e.ets").cast("long")))
+    ).withColumn("event_time", event_time(F.col("e.ets")))
 
 
 def parse_telemetry(lines: DataFrame) -> DataFrame:

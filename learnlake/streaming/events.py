@@ -41,7 +41,7 @@ def stream_events(lines: DataFrame) -> DataFrame:
     first = valid.select(F.col("h.mid").alias("mid"), "received_at", "line").dropDuplicates(["mid"])
     return first.select(
         "mid", "received_at", "line", F.from_json("line", tl.EVENT_SCHEMA).alias("e"),
-    ).withColumn("event_time", F.timestamp_millis(F.col("e.ets").cast("long")))
+    ).withColumn("event_time", tl.event_time(F.col("e.ets")))
 
 
 def stream_quarantine(lines: DataFrame) -> DataFrame:

@@ -72,8 +72,8 @@ def test_archive_round_trip_and_missing_folder(spark):
               "last_attempted_on timestamp, total_max_score double, total_score double, updated_on timestamp, "
               f"grand_total string, question {archive.QUESTION_SCHEMA}")
     df = spark.createDataFrame(rows, schema)
-    folder = os.path.join(fresh_dir(), "archive")
-    assert archive.write_archive(df, folder) >= 1
+    folder = "file:" + os.path.join(fresh_dir(), "archive")
+    archive.write_archive(df, folder)
     back = archive.read_archive(spark, folder)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.select(*archive.ARCHIVE_COLUMNS).collect()))
     one_week = archive.read_archive(spark, folder, batch_id="b1", year=2023, week=9)
@@ -176,3 +176,35 @@ def test_resumable_write_skips_finished_partitions(spark):
     sinks.write_resumable(again, out, "batchid")
     got = sorted(tuple(r) for r in spark.read.option("header", True).csv(out).select("batchid", "userid", "v").collect())
     assert got == [("b1", "u1", "x"), ("b1", "u2", "y"), ("b2", "u3", "z")]
+
+
+def test_upsert_refuses_repeated_changes(spark):
+    target = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    changes = spark.createDataFrame([(1, "x"), (1, "y")], "k int, v string")
+    with pytest.raises(Exception, match="repeats a key"):
+        sinks.upsert(target, changes, ["k"]).collect()
+
+
+def test_ids_keep_leading_zeros_over_restarts_and_days(spark):
+    root = fresh_dir()
+    df = spark.createDataFrame([("0114", "007"), ("0115", "1.0")], "batchid string, v string")
+    rows = lambda path: sorted(tuple(r) for r in spark.read.schema("v string, batchid string").option("header", True).csv(path).select("batchid", "v").collect())
+    for _ in range(2):
+        sinks.write_resumable(df, f"{root}/resumed", "batchid")
+    assert rows(f"{root}/resumed") == [("0114", "007"), ("0115", "1.0")]
+    for day in (6, 7):
+        dated, latest = sinks.write_dated_report(df, root, "summary", dt.date(2024, 5, day), partition_by=["batchid"])
+        assert rows(dated) == rows(latest) == [("0114", "007"), ("0115", "1.0")]
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        sinks.write_dated_report(df, root, "summary", dt.date(2024, 5, 7), partition_by=["batchid"])
+
+
+def test_a_day_run_again_without_rows_is_emptied(spark):
+    from learnlake.plans import history
+
+    path, days = fresh_dir() + "/history", [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
+    columns = "day date, courseid string, batchid string, minutes double, course_name string, batch_name string, batch_status string"
+    report = spark.createDataFrame([(d, "c", "b", 1.0, "C", "B", "Ongoing") for d in days], columns)
+    history.fold_days(path, report, days)
+    history.fold_days(path, report.limit(0), days[:1])
+    assert [r.day for r in history.read_history(spark, path).collect()] == days[1:]

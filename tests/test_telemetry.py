@@ -17,20 +17,24 @@ def test_quarantine_and_dedupe(spark):
          (json.dumps({"eid": "X", "mid": "m3", "ets": "12"}),), ("[1,2]",)], "line string",
     ).withColumn("received_at", F.current_timestamp())
     assert tl.quarantine(df).count() == 4
+    # More made-up heads: only the last line is valid, though no timestamp can hold its time.
+    odd = spark.createDataFrame([('{"eid":"X","mid":"a","ets":"NaN"}',), ('{"eid":"X","mid":5,"ets":1}',), ('{"eid":"X","mid":"b","ets":1} and more',),
+                                 ('{"eid":"X","mid":"c","ets":1},{"eid":"X","mid":"d","ets":1}',), ('{"eid":"X","mid":"e","ets":1e30}',)],
+                                "line string").withColumn("received_at", F.current_timestamp())
+    assert tl.quarantine(odd).count() == 4
+    assert [(r.mid, r.event_time, r.late) for r in tl.parse_telemetry(odd).collect()] == [("e", None, None)]
     parsed = tl.parse_telemetry(df).collect()
     assert [(r.mid, r.eid, r.course_id) for r in parsed] == [("m1", "ASSESS", "c")]
     answers = pt.assess_answers(tl.events(df)).collect()
     assert [(r.user_id, r.attempt_id, r.question_id, r.score) for r in answers] == [("u", "att", "q", 1.0)]
 
 
-def test_learner_counts_are_exact_for_small_groups(spark, data_dir):
+def test_learner_counts_are_exact(spark, data_dir):
     events = tl.events(spark.read.parquet(os.path.join(data_dir, "sf0.01", "telemetry_lines.parquet")))
-    got = pt.approx_daily_active_learners(events, exact_below=10**9).collect()
+    got = pt.approx_daily_active_learners(events).collect()
     e = F.col("e")
     exact = (events.select(F.to_date("event_time").alias("day"), F.nullif(e["object"]["rollup"]["l1"], F.lit("")).alias("c"),
                            F.coalesce(e["uid"], e["actor"]["id"]).alias("u"))
              .where("c is not null and coalesce(u, '') <> ''").groupBy("day", "c").agg(F.count_distinct("u").alias("n")))
     want = {(r.day, r.c): r.n for r in exact.collect()}
     assert {(r.day, r.course_id): r.learners for r in got} == want
-    approx = {(r.day, r.course_id): r.learners for r in pt.approx_daily_active_learners(events, exact_below=0).collect()}
-    assert all(abs(approx[k] - v) <= max(1, 0.05 * v) for k, v in want.items())
