@@ -46,8 +46,8 @@ def spec_predicate(spec: list[dict], allowed_columns) -> Column:
             raise SpecError(f"column not allowed in a filter: {name!r}")
         if op not in COMPARISONS:
             raise SpecError(f"operator not allowed in a filter: {op!r}")
-        preds.append(F.coalesce(COMPARISONS[op](F.col(name), cond.get("value")), F.lit(False)))
-    return reduce(and_, preds, F.lit(True))
+        preds.append(COMPARISONS[op](F.col(name), cond.get("value")))
+    return reduce(and_, preds) if preds else F.lit(True)
 
 
 def where_spec(df: DataFrame, spec: list[dict], allowed_columns) -> DataFrame:

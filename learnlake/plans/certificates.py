@@ -1,59 +1,42 @@
-"""Certificate migration: re-issue old registry certificates as certificate-generation
-events, one per unrevoked certificate whose template (named by the badge's narrative)
-carries a URL.  Rows without a matching template go to a reject output instead of
-aborting the run.
+"""Certificate migration: asks for a new certificate in place of each old one from the registry.
 
-Input ``registry``: id, isrevoked, createdat, data / related / recipient as JSON text.
+An old certificate's badge names a template of its batch.  Where that template has a URL, an
+event asks for the re-issue; certificates without one are listed as rejects.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EVENT_ID = "BE_JOB_REQUEST"
-OBJECT_TYPE = "MigrateCertificate"
-ISSUED_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
-STRING_MAP = "map<string,string>"
+from learnlake.session import configure
+from learnlake.sources.sinks import envelope
+from learnlake.sources.tables import Tables, read_table
 
 
-def pick_template(templates, name, base_url: str, placeholder: str):
-    """The template whose name matches ``name`` ignoring case, its URL placeholder swapped for ``base_url``."""
-    match = F.get(F.filter(F.map_values(templates), lambda t: F.lower(t["name"]) == F.lower(name)), 0)
-    return match, F.replace(match["url"], F.lit(placeholder), F.lit(base_url))
+def migrate_certificates(registry: DataFrame, batches: DataFrame, batch_ids=None) -> tuple[DataFrame, DataFrame]:
+    """(events, rejects) for unrevoked certificates of known batches.  ``batch_ids=None`` migrates every batch.
 
-
-def migrate_certificates(registry: DataFrame, batches: DataFrame, base_url: str = "", placeholder: str = "",
-                         batch_ids=None, as_of_ms: int = 0) -> tuple[DataFrame, DataFrame]:
-    """(events, rejects).  ``batch_ids=None`` migrates every batch."""
-    certs = registry.where(~F.coalesce(F.col("isrevoked"), F.lit(False)) & F.col("related").contains("batchId")).select(
-        "id", "createdat", F.from_json("data", STRING_MAP).alias("data"), F.from_json("related", STRING_MAP).alias("related"),
-        F.from_json("recipient", STRING_MAP).alias("recipient"),
-    )
-    certs = certs.withColumn("batchid", F.col("related")["batchId"]).withColumn("courseid", F.col("related")["courseId"])
-    b = batches.select("courseid", "batchid", "cert_templates")
+    Templates match by name in any case; of several, the one with the least id counts.
+    """
+    text = lambda column, path: F.get_json_object(column, f"$.{path}")
+    old = registry.where(~F.coalesce("isrevoked", F.lit(False))).select(
+        "id", "createdat", text("related", "courseId").alias("courseid"), text("related", "batchId").alias("batchid"),
+        text("recipient", "id").alias("learner"), text("recipient", "name").alias("learner_name"),
+        text("data", "issuedOn").alias("issued"), F.lower(text(text("data", "badge"), "criteria.narrative")).alias("wanted"))
     if batch_ids is not None:
-        b = b.where(F.col("batchid").isin(*batch_ids))
-    rows = certs.join(b, ["courseid", "batchid"])
-    badge = F.from_json(F.col("data")["badge"], "name string, criteria struct<narrative: string>")
-    rows = rows.withColumn("badge", badge)
-    template, url = pick_template(F.col("cert_templates"), F.col("badge.criteria.narrative"), base_url, placeholder)
-    rows = rows.withColumn("template", template).withColumn("url", url)
-    ok = F.coalesce(F.col("url"), F.lit("")) != ""
-    recipient_id = F.col("recipient")["id"]
-    edata = F.struct(
-        F.coalesce(F.col("data")["issuedOn"], F.date_format("createdat", ISSUED_FORMAT)).alias("issuedDate"),
-        F.array(F.struct(F.col("recipient")["name"].alias("recipientName"), recipient_id.alias("recipientId"))).alias("data"),
-        F.struct(F.col("badge.criteria.narrative").alias("narrative")).alias("criteria"),
-        F.col("url").alias("svgTemplate"), F.col("id").alias("oldId"), F.col("template")["identifier"].alias("templateId"),
-        recipient_id.alias("userId"), F.lit("").alias("orgId"), F.col("badge.name").alias("courseName"),
-        F.col("related").alias("related"), F.col("template")["name"].alias("name"), F.col("batchid").alias("tag"),
-        F.col("id").alias("identifier"),
-    )
-    event = F.to_json(F.struct(
-        F.struct(F.lit("Certificate Migrator").alias("id"), F.lit("System").alias("type")).alias("actor"),
-        F.lit(EVENT_ID).alias("eid"), edata.alias("edata"), F.lit(as_of_ms).alias("ets"),
-        F.concat(F.lit("LMS."), F.md5(F.concat_ws("_", F.lit(EVENT_ID), "id"))).alias("mid"),
-        F.struct(recipient_id.alias("id"), F.lit(OBJECT_TYPE).alias("type")).alias("object"),
-    ))
+        old = old.where(F.col("batchid").isin(*batch_ids))
+    templates = batches.select("courseid", "batchid", F.explode("cert_templates").alias("template", "about")).groupBy(
+        "courseid", "batchid", F.lower(F.col("about")["name"]).alias("wanted")).agg(
+        F.min(F.struct("template", F.col("about")["url"].alias("url"))).alias("found"))
+    known = old.join(batches.select("courseid", "batchid").distinct(), ["courseid", "batchid"], "left_semi")
+    rows = known.join(templates, ["courseid", "batchid", "wanted"], "left")
+    ok = F.coalesce("found.url", F.lit("")) != ""
+    request = F.struct(F.col("id").alias("replaces"), "learner", "learner_name", "courseid", "batchid", "issued", "found.template", "found.url")
+    event = envelope("CERTIFICATE_REISSUE", "id", "Certificate", request, F.unix_millis("createdat"), key_cols=("id",))
     return rows.where(ok).select("id", "courseid", "batchid", event.alias("value")), rows.where(~ok).select("id", "courseid", "batchid")
+
+
+def migrate_certificates_job(spark: SparkSession, root: str, batch_ids=None) -> DataFrame:
+    configure(spark)
+    return migrate_certificates(read_table(spark, root, "certificate_registry"), Tables(spark, root).course_batches, batch_ids)[0]

@@ -9,11 +9,12 @@ Input ``declarations``: userid, orgid, persona, userinfo map (``declared-email``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.functions.crypto import decrypt_or_keep
 from learnlake.plans.users import build_user_profiles
+from learnlake.sources.tables import Tables, read_table
 
 # Keys of the declaration map.
 DECLARED_KEYS = ("declared-email", "declared-phone", "declared-school-name", "declared-school-udise-code", "declared-ext-id")
@@ -21,7 +22,7 @@ DECLARED_KEYS = ("declared-email", "declared-phone", "declared-school-name", "de
 
 def declared_user_report(declarations: DataFrame, consents: DataFrame, users: DataFrame, memberships: DataFrame,
                          orgs: DataFrame, locations: DataFrame, key: str, salt: str) -> DataFrame:
-    active = consents.where((F.col("status") == "ACTIVE") & (F.lower("object_type") == "organisation")).select(
+    active = consents.where((F.lower(F.trim("status")) == "active") & (F.lower("object_type") == "organisation")).select(
         F.col("user_id").alias("userid"), F.col("consumer_id").alias("orgid")
     )
     rows = declarations.join(active, ["userid", "orgid"], "left_semi")
@@ -31,7 +32,7 @@ def declared_user_report(declarations: DataFrame, consents: DataFrame, users: Da
     rows = rows.join(provider, "orgid")
     org_email, _ = decrypt_or_keep("declared-email", key, salt)
     org_phone, _ = decrypt_or_keep("declared-phone", key, salt)
-    profiles = build_user_profiles(users.join(rows.select("userid").distinct(), F.col("id") == F.col("userid"), "left_semi"),
+    profiles = build_user_profiles(users.join(rows.select(F.col("userid").alias("id")).distinct(), "id", "left_semi"),
                                    memberships, orgs, locations)
     contacts = users.select(F.col("id").alias("userid"), "email", "phone")
     p_email, _ = decrypt_or_keep("email", key, salt)
@@ -52,3 +53,9 @@ def declared_user_report(declarations: DataFrame, consents: DataFrame, users: Da
         "profile_email", "profile_phone", org_phone.alias("org_phone"), org_email.alias("org_email"),
         "usertype", "usersubtype", "root_org", "provider",
     )
+
+
+def declared_user_report_job(spark: SparkSession, root: str, key: str, salt: str) -> DataFrame:
+    t = Tables(spark, root)
+    return declared_user_report(read_table(spark, root, "user_declarations"), t.user_consents, t.user_accounts, t.user_memberships,
+                                t.organisations, t.locations, key, salt)

@@ -1,4 +1,4 @@
-"""Products whose input tables are not part of the sample data, on rows the tests build."""
+"""Programme members, self-declarations and old certificates, on rows the tests build."""
 
 import datetime as dt
 import json
@@ -24,22 +24,17 @@ def users(spark):
 
 
 def test_programme_report_gates_personal_data(spark):
+    may = dt.datetime(2024, 5, 1)
     progs = spark.createDataFrame(
-        [("p1", "u1", "P-1", "Maths \"Plus\"", True, {"district_name": "D2", "school_code": "9"}, "o", "Org", "teacher", None),
-         ("p1", "u2", "P-1", "Maths \"Plus\"", None, None, "o", "Org", "teacher", None)],
-        "program_id string, user_id string, program_externalId string, program_name string, pii_consent_required boolean, "
-        "user_locations map<string,string>, organisation_id string, organisation_name string, user_type string, user_sub_type string")
-    consents = spark.createDataFrame([("u1", "c", "p1", "Program", "ACTIVE", dt.datetime(2024, 5, 1))],
-                                     "user_id string, consumer_id string, object_id string, object_type string, status string, last_updated_on timestamp")
-    out = program_user_report(progs, consents, users(spark), KEY, SALT).collect()
-    assert [r["User UUID"] for r in out] == ["u2", "u1"]
-    u1 = out[1]
-    assert (u1["Email ID(On user consent)"], u1["Consent Provided"], u1["Consent Provided Date"]) == ("ada@example.invalid", "Yes", "01/05/2024")
-    assert out[0]["Email ID(On user consent)"] == "" and out[0]["District"] == ""
-    assert u1["Program Name"] == "'Maths \"Plus\"'" and u1["User Name(On user consent)"] == "'Ada L'"
-    no_pii = program_user_report(progs.where("user_id = 'u1'").withColumn("pii_consent_required", F.lit(False)),
-                                 consents, users(spark), KEY, SALT)
-    assert "Email ID(On user consent)" not in no_pii.columns and "Consent Provided" not in no_pii.columns
+        [("p1", "u1", "Maths \"Plus\"", True, {"district_name": "D2"}, "o", "teacher", [("o", "Active ", may), ("x", "REVOKED", dt.datetime(2024, 6, 1))]),
+         ("p1", "u2", "Maths \"Plus\"", None, None, "o", "teacher", [("o", "ACTIVE", may), ("o", "REVOKED", may)])],
+        "program_id string, user_id string, program_name string, pii_consent_required boolean, user_locations map<string,string>, "
+        "organisation_id string, user_type string, consents array<struct<consumer_id: string, status: string, last_updated_on: timestamp>>")
+    out = program_user_report(progs, users(spark), KEY, SALT).collect()
+    assert [(r.user_id, r.district, r.consent_needed, r.consent_given, r.consent_at, r.name, r.email, r.phone) for r in out] == [
+        ("u2", None, True, False, None, None, None, None), ("u1", "D2", True, True, may, "'Ada L'", "ada@example.invalid", "111")]
+    some = [{"name": "program_id", "operator": "=", "value": "p2"}]
+    assert program_user_report(progs, users(spark), KEY, SALT, some).count() == 0
 
 
 def test_declared_report_needs_active_org_consent_and_a_provider(spark):
@@ -70,10 +65,10 @@ def test_certificate_migration_events_and_rejects(spark):
         ("c3", False, dt.datetime(2021, 1, 2), json.dumps({"badge": json.dumps({"name": "B", "criteria": {"narrative": "Silver"}})}),
          json.dumps({"batchId": "b1", "courseId": "do_1"}), json.dumps({"id": "u2"})),
     ], "id string, isrevoked boolean, createdat timestamp, data string, related string, recipient string")
-    batches = spark.createDataFrame([("do_1", "b1", {"t": {"identifier": "t", "name": "gold", "url": "BASE/t.svg"}})],
+    batches = spark.createDataFrame([("do_1", "b1", {"t": {"identifier": "t", "name": "gold", "url": "https://files.example.invalid/t.svg"}})],
                                     "courseid string, batchid string, cert_templates map<string,map<string,string>>")
-    events, rejects = migrate_certificates(reg, batches, base_url="https://files.example.invalid", placeholder="BASE")
+    events, rejects = migrate_certificates(reg, batches)
     ev = [json.loads(r.value) for r in events.collect()]
-    assert len(ev) == 1 and ev[0]["edata"]["svgTemplate"] == "https://files.example.invalid/t.svg"
-    assert ev[0]["edata"]["issuedDate"] == "2021-01-02T03:04:05Z" and ev[0]["object"] == {"id": "u1", "type": "MigrateCertificate"}
+    assert [(e["edata"]["replaces"], e["edata"]["learner"], e["edata"]["template"], e["edata"]["url"]) for e in ev] == [
+        ("c1", "u1", "t", "https://files.example.invalid/t.svg")]
     assert [r.id for r in rejects.collect()] == ["c3"]
