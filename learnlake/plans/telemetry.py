@@ -3,7 +3,7 @@ summaries, consumption minutes, replayed assessment messages and approximate act
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.functions.text import decode_batch_status, md5_of
@@ -24,8 +24,8 @@ def parse_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
     return tl.parse_telemetry(Tables(spark, root).telemetry_lines)
 
 
-def assess_answers(events: DataFrame) -> DataFrame:
-    """One row per distinct ASSESS event on a course."""
+def assess_answers(events: DataFrame, *details: Column) -> DataFrame:
+    """One row per distinct ASSESS event on a course, with any further ``details`` of the event."""
     e = F.col("e")
     course = e["object"]["rollup"]["l1"]
     return events.where((e["eid"] == ASSESS) & (F.coalesce(course, F.lit("")) != "")).select(
@@ -38,6 +38,7 @@ def assess_answers(events: DataFrame) -> DataFrame:
         e["edata"]["score"].alias("score"),
         e["edata"]["duration"].alias("duration"),
         F.col("event_time").alias("answered_at"),
+        *details,
     )
 
 

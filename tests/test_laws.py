@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from learnlake.functions import scores
 from learnlake.plans import enrolments as en
-from learnlake.plans import history, maintenance, telemetry
+from learnlake.plans import history, maintenance, rescoring, telemetry
 from learnlake.sources import sinks
 from learnlake.sources import telemetry as tl
 from learnlake.sources.tables import Tables
@@ -112,3 +112,18 @@ def test_incremental_refresh_upserts_back_to_the_full_build(spark, data_dir):
     stale = stale.join(changed.select("userid"), "userid", "left_semi").unionByName(full.join(changed.select("userid"), "userid", "left_anti"))
     rebuilt = sinks.upsert(stale, changed, ["userid"])
     assert sorted(map(tuple, rebuilt.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+
+
+def test_restored_attempts_keep_the_rest_and_settle_after_one_run(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    rescored = rescoring.rescore_attempts(t.telemetry_lines, t.user_enrolments, t.content_catalog)
+    attempts, activity = rescoring.restore_attempts(t.assessment_attempts, t.activity_aggregates, rescored)
+    uncovered = t.assessment_attempts.join(rescored, rescoring.REPLAY_KEY, "left_anti")
+    assert attempts.count() == uncovered.count() + rescored.count()
+    again, activity_again = rescoring.restore_attempts(attempts, activity, rescored)
+
+    def rows(df):
+        return sorted(df.select(F.to_json(F.struct(*df.columns)).alias("j")).toPandas()["j"])
+
+    assert rows(again) == rows(attempts)
+    assert rows(activity_again) == rows(activity)
