@@ -13,7 +13,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from learnlake.plans import assessment, courses, enrolments, exports, geography, history, maintenance, rescoring, scorecard, telemetry, users
+from learnlake.plans import assessment, courses, enrolments, exports, geography, history, maintenance, reports, requests, rescoring, scorecard, telemetry, users
 from learnlake.session import configure, ensure_checkpoint_dir
 from learnlake.sources.sinks import write_report
 
@@ -42,6 +42,8 @@ PRODUCTS = {
     "course_consumption_report": telemetry.course_consumption_report_job,
     "approx_daily_active_learners": telemetry.approx_daily_active_learners_job,
     "replay_assessments": telemetry.replay_assessments_job,
+    "publish_scheduled_reports": reports.publish_scheduled_reports_job,
+    "run_export_requests": requests.run_export_requests_job,
     "rescore_attempts": rescoring.rescore_attempts_job,
     "tenant_monthly_scorecard": scorecard.tenant_monthly_scorecard_job,
     "daily_consumption_history": history.daily_consumption_history_job,

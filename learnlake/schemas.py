@@ -147,4 +147,18 @@ SCHEMAS = {
         "line STRING, "
         "received_at TIMESTAMP"
     ),
+    "export_requests": (
+        "request_id STRING, "
+        "tag STRING, "
+        "job_id STRING, "
+        "status STRING, "
+        "request_data STRING, "
+        "requested_by STRING, "
+        "requested_channel STRING, "
+        "dt_job_submitted TIMESTAMP, "
+        "encryption_key STRING, "
+        "iteration INT, "
+        "processed_batches STRING, "
+        "policy STRUCT<level: STRING, joblevels: MAP<STRING, STRING>, piifields: ARRAY<STRING>>"
+    ),
 }

@@ -31,6 +31,10 @@ def stamp(day: dt.date) -> str:
     return day.strftime("%Y%m%d")
 
 
+# Standard CSV quoting, so that any text, line breaks and blanks at the ends included, reads back as written.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_report(df: DataFrame, path: str, fmt: str = "csv", partition_by=(), labels: dict | None = None,
                  mode: str = "errorifexists") -> None:
     """Write a report, one folder per partition value (for example one per batch or tenant).
@@ -54,7 +58,7 @@ def write_report(df: DataFrame, path: str, fmt: str = "csv", partition_by=(), la
         out = out.hint("rebalance", *partition_by)
     writer = out.write.mode(mode).partitionBy(*partition_by) if partition_by else out.write.mode(mode)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
 
@@ -100,17 +104,25 @@ def write_dated_report(df: DataFrame, root: str, report: str, day: dt.date, **kw
     dated = f"{root.rstrip('/')}/{report}/{stamp(day)}"
     latest = f"{root.rstrip('/')}/{report}/latest"
     write_report(df, dated, **kw)
-    fmt = kw.get("fmt", "csv")
-    labels = kw.get("labels") or {}
-    parts = [labels.get(c, c) for c in kw.get("partition_by", ())]
-    # The report's own types (text in CSV), since inferred ones would change ids like 0114.
-    fields = [T.StructField(labels.get(f.name, f.name), T.StringType() if fmt == "csv" else f.dataType) for f in df.schema.fields]
-    schema = T.StructType([f for f in fields if f.name not in parts] + [f for f in fields if f.name in parts])
-    written = df.sparkSession.read.format(fmt).schema(schema).option("header", True).load(dated)
-    write_report(written, latest, fmt=fmt, partition_by=parts, mode="overwrite")
+    fmt, labels, parts = kw.get("fmt", "csv"), kw.get("labels") or {}, kw.get("partition_by", ())
+    written = read_report(df, dated, fmt=fmt, labels=labels, partition_by=parts)
+    write_report(written, latest, fmt=fmt, partition_by=[labels.get(c, c) for c in parts], mode="overwrite")
     return dated, latest
 
 
+def read_report(df: DataFrame, path: str, fmt: str = "csv", labels: dict | None = None, partition_by=()) -> DataFrame:
+    """The files that :func:`write_report` wrote for ``df`` under ``path``, with their labels.
+
+    Columns have the report's own types (text in CSV), since inferred ones would change ids like 0114.
+    """
+    labels = labels or {}
+    fields = [(f.name in partition_by, T.StructField(labels.get(f.name, f.name), T.StringType() if fmt == "csv" else f.dataType))
+              for f in df.schema.fields]
+    schema = T.StructType([f for part, f in fields if not part] + [f for part, f in fields if part])
+    options = CSV_OPTIONS | {"multiLine": True} if fmt == "csv" else {}
+    return df.sparkSession.read.format(fmt).schema(schema).options(**options).load(path)
+
+
 def present(df: DataFrame, labels: dict, order: list[str] | None = None, batch_column: str | None = None) -> DataFrame:
     """Report form: labelled columns, fixed ones first in ``order`` and the rest after,
     string nulls as '', and batch ids prefixed ``BatchId_``."""
@@ -246,13 +258,30 @@ def merge_days(history_path: str, rows: DataFrame, day_col: str = "day") -> None
      .partitionBy(day_col).parquet(history_path))
 
 
-# ---------------------------------------------------------------- sealed report files
+# ---------------------------------------------------------------- protected values and sealed report files
+
+PLAIN_LEVEL = "PLAIN_DATASET"
+
+
+def protect_values(df: DataFrame, level, text_key, keep=()) -> DataFrame:
+    """``df`` with every value but those in ``keep`` encrypted (AES-GCM, base64) under its row's key.
+
+    Rows of the plain level stay readable.  No readable copy of the others reaches the disk, as
+    values are encrypted before they are written.
+    """
+    def protected(f: T.StructField):
+        text = F.to_json(f.name) if f.dataType.typeName() in ("map", "array", "struct") else F.col(f.name).cast("string")
+        return F.when(F.equal_null(level, F.lit(PLAIN_LEVEL)), text).otherwise(
+            F.base64(F.aes_encrypt(text, _wrap_key(text_key), F.lit("GCM")))).alias(f.name)
+
+    return df.select(*[F.col(f.name) if f.name in keep else protected(f) for f in df.schema.fields])
+
 
 SEAL_LEVEL = "PASSWORD"
 
 
-def _wrap_key(text_key: str):
-    """A 256-bit key derived from the request's text key."""
+def _wrap_key(text_key):
+    """A 256-bit key derived from the request's text key (text or a column)."""
     return F.unhex(F.sha2(F.lit(text_key), 256))
 
 

@@ -28,6 +28,7 @@ TABLE_NAMES = (
     "assessment_attempts",
     "activity_aggregates",
     "telemetry_lines",
+    "export_requests",
 )
 
 
