@@ -10,6 +10,8 @@ settings apply) and is configured with the settings the plans assume.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import json
 
 from pyspark.sql import SparkSession
 
@@ -86,6 +88,17 @@ PRODUCTS = {
 }
 
 
+def parameter(text: str) -> tuple[str, object]:
+    """``name=value``: a list in JSON, a date, or text (so that ids keep their leading zeros)."""
+    name, _, value = text.partition("=")
+    if value.startswith("["):
+        return name, json.loads(value)
+    try:
+        return name, dt.date.fromisoformat(value) if "-" in value else value
+    except ValueError:
+        return name, value
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="learnlake", description="Run one data product and write its result.")
     parser.add_argument("product", choices=sorted(PRODUCTS))
@@ -95,10 +108,12 @@ def main(argv=None) -> None:
     parser.add_argument("--partition-by", action="append", default=[], help="write one folder per value of this column")
     parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append"],
                         help="what to do when --out already holds output (default: stop with an error)")
+    parser.add_argument("--set", action="append", default=[], type=parameter, metavar="NAME=VALUE", dest="parameters",
+                        help="a parameter of the product, for example today=2025-02-01 or batch_ids='[\"0114\"]'")
     args = parser.parse_args(argv)
     spark = configure(SparkSession.builder.appName(f"learnlake-{args.product}").getOrCreate())
     ensure_checkpoint_dir(spark)
-    result = PRODUCTS[args.product](spark, args.tables)
+    result = PRODUCTS[args.product](spark, args.tables, **dict(args.parameters))
     write_report(result, args.out, fmt=args.format, partition_by=args.partition_by, mode=args.mode)
 
 

@@ -12,6 +12,7 @@ from learnlake.functions.text import md5_of
 from learnlake.operators.hierarchy import assessment_nodes as tree_assessment_nodes
 from learnlake.operators.hierarchy import course_roots, flatten_hierarchy
 from learnlake.operators.picks import pick_max
+from learnlake.sources import sinks
 from learnlake.sources.tables import Tables
 
 ATTEMPT_GROUP = ["user_id", "course_id", "batch_id", "content_id"]
@@ -289,9 +290,21 @@ def attempts_outside_tree_job(spark: SparkSession, root: str) -> DataFrame:
     return attempts_outside_tree(spark, t.assessment_attempts, t.content_hierarchy)
 
 
-def correct_attempts_job(spark: SparkSession, root: str) -> DataFrame:
+def correct_attempts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Attempts with a wrong number of questions.
+
+    With ``out`` they are removed: that folder gets the new snapshot of the attempts, a copy of the
+    deleted ones, the recompute requests and the certificates to revoke.
+    """
     t = Tables(spark, root)
-    return correct_attempts(t.assessment_attempts, t.content_catalog)
+    corrections = correct_attempts(t.assessment_attempts, t.content_catalog)
+    if out is not None:
+        kept, deleted = sinks.delete_keys(t.assessment_attempts, invalid_attempts(corrections), [*ATTEMPT_GROUP, "attempt_id"])
+        sinks.write_snapshot(kept, f"{out}/assessment_attempts.parquet")
+        sinks.write_snapshot(deleted, f"{out}/deleted_attempts.parquet")
+        sinks.write_events(score_recompute_requests(corrections, t.assessment_attempts), f"{out}/recompute_requests")
+        sinks.write_events(certificate_revocations(corrections, t.user_enrolments), f"{out}/revocations")
+    return corrections
 
 
 def certificate_revocations_job(spark: SparkSession, root: str) -> DataFrame:

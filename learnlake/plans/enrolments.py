@@ -15,6 +15,7 @@ from learnlake.functions.text import decode_batch_status, has_certificate, has_s
 from learnlake.operators import hierarchy as h
 from learnlake.operators.prefix import ordered_positions
 from learnlake.plans.telemetry import activity_bounds
+from learnlake.sources import sinks
 from learnlake.sources import telemetry as tl
 from learnlake.sources.tables import Tables
 
@@ -379,8 +380,19 @@ def normalise_batch_dates_job(spark: SparkSession, root: str) -> DataFrame:
     return normalise_batch_dates(Tables(spark, root).course_batches)
 
 
-def update_batch_status_job(spark: SparkSession, root: str, today: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return update_batch_status(Tables(spark, root).course_batches, today)
+def update_batch_status_job(spark: SparkSession, root: str, today: dt.date = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Status changes due on ``today``.
+
+    With ``out`` they are applied: that folder gets the new snapshot of the batches, and the
+    metadata documents of their courses for the search index.
+    """
+    batches = Tables(spark, root).course_batches
+    changes = update_batch_status(batches, today)
+    if out is not None:
+        moved = changes.select("courseid", "batchid", F.col("new_status").alias("status"))
+        sinks.write_snapshot(sinks.upsert(batches, moved, ["courseid", "batchid"]), f"{out}/course_batches.parquet")
+        sinks.write_events(course_batch_payloads(batches, changes), f"{out}/course_documents")
+    return changes
 
 
 def batch_status_counts_job(spark: SparkSession, root: str, today: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -74,9 +74,21 @@ def apply_enrolment_changes(enrolments: DataFrame, changes: DataFrame) -> DataFr
     return out
 
 
-def reconcile_enrolments_job(spark: SparkSession, root: str) -> DataFrame:
+def reconcile_enrolments_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """All enrolment repairs.
+
+    With ``out`` they are applied: that folder gets the changes, the new snapshot of the enrolments
+    and the requests for missing certificates.
+    """
     t = Tables(spark, root)
-    return reconcile_changes(t.user_enrolments, t.course_batches, t.content_hierarchy, t.telemetry_lines)
+    changes = reconcile_changes(t.user_enrolments, t.course_batches, t.content_hierarchy, t.telemetry_lines)
+    if out is None:
+        return changes
+    changes = spark.read.parquet(sinks.write_snapshot(changes, f"{out}/changes.parquet"))
+    sinks.write_snapshot(apply_enrolment_changes(t.user_enrolments, changes), f"{out}/user_enrolments.parquet")
+    missing = changes.where(F.col("certificate_event").isNotNull())
+    sinks.write_events(missing.select(F.col("certificate_event").alias("mid"), *KEY), f"{out}/certificate_requests")
+    return changes
 
 
 def seal_report_files(spark: SparkSession, report_root: str, text_key: str) -> DataFrame:

@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnlake.functions.text import label
 from learnlake.plans import enrolments as en
 from learnlake.plans import geography, telemetry
-from learnlake.plans.requests import label
 from learnlake.sources import sinks
 from learnlake.sources.tables import Tables
 

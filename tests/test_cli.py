@@ -1,7 +1,12 @@
+import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from learnlake.cli import PRODUCTS, main
+from learnlake.plans import assessment, enrolments, exports
+from learnlake.sources.tables import Tables
 
 
 def test_cli_writes_one_folder_per_value(spark, data_dir):
@@ -12,3 +17,30 @@ def test_cli_writes_one_folder_per_value(spark, data_dir):
     written = spark.read.json(out)
     assert folders and written.select("batch_id").distinct().count() == len(folders)
     assert "collection_summary" in PRODUCTS and len(PRODUCTS) > 50
+
+
+def test_applied_repairs_leave_nothing_for_a_second_run(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    work = tempfile.mkdtemp(prefix="learnlake-cli-")
+    main(["update_batch_status", "--tables", root, "--out", f"{work}/changes", "--set", "today=2030-01-01", "--set", f"out={work}/applied"])
+    changes, batches = spark.read.parquet(f"{work}/changes"), spark.read.parquet(f"{work}/applied/course_batches.parquet")
+    assert changes.count() > 0
+    assert enrolments.update_batch_status(batches, dt.date(2030, 1, 1)).count() == 0
+    found = assessment.correct_attempts_job(spark, root, f"{work}/corrected")
+    attempts = spark.read.parquet(f"{work}/corrected/assessment_attempts.parquet")
+    deleted = spark.read.parquet(f"{work}/corrected/deleted_attempts.parquet")
+    assert deleted.count() == found.where("not rejected").count()
+    assert assessment.correct_attempts(attempts, Tables(spark, root).content_catalog).where("not rejected").count() == 0
+
+
+def test_exports_write_each_batch_once(spark, data_dir):
+    root, work = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="learnlake-export-")
+    progress = exports.progress_export_job(spark, root)
+    first = progress.select("batchid").orderBy("batchid").first()[0]
+    exports.write_batch_files(progress.where(F.col("batchid") == first), work, "progress", dt.date(2025, 1, 1))
+    for _ in range(2):
+        dated, latest = exports.write_batch_files(progress, work, "progress", dt.date(2025, 1, 1))
+    for path in (dated, latest):
+        written = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+        assert written.count() == progress.count()
+        assert f"BatchId_{first}" in {r[0] for r in written.select("batchid").distinct().collect()}
