@@ -23,6 +23,23 @@ def test_each_speaker_gets_the_dialogue_from_their_side(spark):
     assert [by[1, 0, "ann"].text[m.start:m.end] for m in by[1, 0, "ann"].masks] == ["Hi < |end|><|end|>\n", "<|end|>\n"]
 
 
+def test_parts_of_a_long_dialogue_join_to_the_whole_for_everyone(spark):
+    # Made up for the test: bob speaks only once, the second part has nothing but a system turn, and one turn has no number.
+    turns = [(0, "system", "Be kind."), (1, "bob", "Hi"), (2, "ann", "Yo"), (5, "system", "Go on."), (8, "ann", "So"), (9, "ann", "🙂 it is"),
+             (None, "cy d", "Bye")]
+    for conversation in (7, None):
+        said = spark.createDataFrame([(conversation, *t) for t in turns], "conv_id long, turn int, role string, text string")
+        rows = sorted(chat.perspectives(said, turns_a_part=4).collect(), key=lambda r: r.part)
+        assert len(rows) == 9 and {r.conv_id for r in rows} == {conversation}
+        for me in ("ann", "bob", "cy d"):
+            own = [r for r in rows if r.speaker == me]
+            names = ["assistant" if s == me else s if s == "system" else f"user name={s.replace(' ', '_')}" for _, s, _ in turns]
+            whole = "".join(r.text for r in own)
+            assert whole == "".join(f"<|start|>{name}\n{text}<|end|>\n" for name, (_, _, text) in zip(names, turns))
+            assert [whole[m.start:m.end] for r in own for m in r.masks] == [f"{text}<|end|>\n" for _, s, text in turns if s == me]
+            assert [r.start for r in own] == [sum(len(x.text) for x in own[:i]) for i in range(3)]
+
+
 def test_pages_read_as_they_look(spark):
     page = """<title>A &amp; B</title><nav><ul><li>x<li>y<ol><li>1<li>2</ol></ul></nav><h1>Hi</h1><p>one <b>two</b>three<p>four<br>five
         <script>no("</p>")</script><style>no</style><div style="display: none">no</div><p hidden>no</p><!-- no -->
