@@ -23,6 +23,7 @@ HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|(
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = frozenset("head script style template noscript iframe object audio video canvas svg datalist".split())
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 RAW = frozenset("script style title textarea noscript iframe".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split())
 BLOCKS = SPACED | frozenset("html body div section article aside header footer nav main address form fieldset li dt dd figcaption "
@@ -53,6 +54,8 @@ def parse(html: str) -> tuple[Node, str]:
     while found := TOKEN.match(html, at):
         at = found.end()
         closing, tag, attributes, text = found.groups()
+        if stack[-1].tag == "head" and (text.strip(" \t\n\r\f") if text else tag and not closing and tag.lower() not in IN_HEAD):
+            stack.pop()  # what cannot stand in a head ends it
         if text is not None:
             stack[-1].children.append(unescape(text))
         elif tag and closing:

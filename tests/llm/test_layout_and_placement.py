@@ -51,6 +51,13 @@ def test_pages_read_as_they_look(spark):
     assert [rows[i].text for i in range(1, 6)] == ["", "", "deep", "<p", "plain"]
 
 
+def test_a_head_ends_where_the_body_must_begin():
+    start = "<html><head>\n<meta charset=utf-8><template><p>no</template><title>T</title>\n"
+    for rest in ("<p>Text", "Text", "<!-- no --><b>Text</b>", "</head>Text", "<body>Text", "</head><body><p>Text"):
+        root, title = html.parse(start + rest)
+        assert (title, html.laid_out(root)) == ("T", "Text")
+
+
 def test_packing_keeps_all_text_and_avoids_conflicts(spark, odd_docs, no_docs):
     chance = random.Random(1)
     texts = [chance.choice("abc") * chance.randint(0, 250) for _ in range(400)]
