@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from learnlake.llm.tables import text_table
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|([^<]+|<)""", re.S)
-HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+MAY_HIDE = re.compile("hidden|style", re.I)
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head script style template noscript iframe object audio video canvas svg datalist".split())
+UNSEEN = frozenset("head script style template noscript iframe object audio video canvas datalist".split())
+UNDRAWN = frozenset("title desc metadata defs symbol clippath mask pattern marker".split())  # within svg
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 RAW = frozenset("script style title textarea noscript iframe".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split())
@@ -47,6 +49,22 @@ class Node:
         self.tag, self.shown, self.children = tag, shown, []
 
 
+def hides(attributes: str) -> bool:
+    """Whether an element with these attributes is not shown."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    style: dict[str, str] = {}
+    for declaration in unescape(values.get("style", "")).lower().split(";"):
+        name, _, value = declaration.partition(":")
+        if "!" in value or "!" not in style.get(name.strip(), ""):  # important ones outweigh later ones
+            style[name.strip()] = value
+    look = {name: value.partition("!")[0].strip() for name, value in style.items()}
+    return "hidden" in values or look.get("display") == "none" or look.get("visibility") == "hidden"
+
+
 def parse(html: str) -> tuple[Node, str]:
     """The tree of a page and its title."""
     root, title, at = Node("html"), "", 0
@@ -74,13 +92,14 @@ def parse(html: str) -> tuple[Node, str]:
                     break
                 if stack[i].tag in ended:
                     del stack[i:]
-            node = Node(tag, tag not in UNSEEN and not (attributes and HIDING.search(attributes)))
+            undrawn = tag in UNDRAWN and any(n.tag == "svg" for n in stack)
+            node = Node(tag, tag not in UNSEEN and not undrawn and not hides(attributes))
             stack[-1].children.append(node)
             if tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
                 raw, at = html[at:end.start() if end else len(html)], end.end() if end else len(html)
                 if tag == "title":
-                    title, node.shown = title or BLANKS.sub(" ", unescape(raw)).strip(), False
+                    title, node.shown = title or ("" if undrawn else BLANKS.sub(" ", unescape(raw)).strip()), False
                 elif tag == "textarea":
                     node.children.append(unescape(raw))
             elif tag not in EMPTY and not attributes.endswith("/") and len(stack) < DEPTH:
@@ -151,8 +170,9 @@ def render(node: Node, out: Layout) -> None:
             render(child, out)
             out.need(lines)
         else:
+            out.blank |= child.tag == "text"  # a label in a drawing
             render(child, out)
-            if child.tag in ("td", "th"):  # outside a table
+            if child.tag in ("td", "th", "text"):  # cells outside a table, and labels
                 out.blank = True
 
 

@@ -58,6 +58,18 @@ def test_a_head_ends_where_the_body_must_begin():
         assert (title, html.laid_out(root)) == ("T", "Text")
 
 
+def test_only_what_is_not_shown_is_left_out():
+    shown = ['title="The hidden valley"', "aria-hidden=true", 'data-x="display:none"', "class='a hidden'", 'style="display:none;display:block"',
+             'style="--display:none"', "data-hidden", "href=/a/hidden/b"]
+    unseen = ["hidden", 'HIDDEN=""', "id=a hidden", 'style="color:red; Display : none"', "style=visibility:hidden", 'title="x"hidden',
+              'style="display:none!important;display:block"']
+    for attributes in shown + unseen:
+        assert html.laid_out(html.parse(f"<div {attributes}>Text</div>")[0]) == ("Text" if attributes in shown else ""), attributes
+    drawing = "a<svg><title>no</title><defs><text>no</text></defs><path d='M0'/><text x=1>North</text><text>South</text></svg>b"
+    root, title = html.parse(drawing)
+    assert (title, html.laid_out(root)) == ("", "a North South b")
+
+
 def test_packing_keeps_all_text_and_avoids_conflicts(spark, odd_docs, no_docs):
     chance = random.Random(1)
     texts = [chance.choice("abc") * chance.randint(0, 250) for _ in range(400)]
