@@ -10,7 +10,8 @@ be equal are first brought together.  Each ``SPAN``-byte window is filed under i
 2. Chunks report their anchors, and learn which ones other documents have too.
 3. Around those, chunks send the text that the windows cover.  Texts with an anchor in common
    meet in one task; equal ones count once, so a passage in a third of all documents takes no
-   more than one place for each chunk.  Strings that occur in several different texts are put
+   more than one place for each chunk.  An anchor with many different texts would fill a task,
+   so its windows are sent one by one and meet by their own hash instead.  Strings that occur in several different texts are put
    in order by a suffix array, which brings equal strings together and tells the least
    document that has each.
 4. Chunks remove what an earlier document has.
@@ -37,6 +38,8 @@ GRAM = 24
 CHUNK_BYTES = 2 << 20
 SLICE = 1 << 20
 SORT_BYTES = 1 << 16
+TEXTS_AN_ANCHOR = 1 << 13
+STEPS = np.array([1, 4, 32, 256])  # chunks tell the number of texts with an anchor as the last step that it reaches
 SCRATCH = "repeats_scratch_"
 RUN = np.dtype([("windows", "<u4"), ("id", "<i8")])
 NO_ID = np.iinfo(np.int64).max
@@ -88,6 +91,27 @@ class Chunk:
                                               ((anchors, np.uint64), (firsts, np.int64), (lasts, np.int64)))
         self.doc = np.searchsorted(self.ends, self.first, side="right")
 
+    def digests(self, runs: np.ndarray) -> np.ndarray:
+        """A hash of the text that each of these runs covers."""
+        from xxhash import xxh64_intdigest
+
+        spans = zip(self.first[runs].tolist(), (self.last[runs] + SPAN - 1).tolist())
+        return np.fromiter((xxh64_intdigest(self.text[a:b]) for a, b in spans), np.uint64, len(runs))
+
+    def prints(self, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+        """The offered anchors in short, and their buckets.
+
+        The last bit tells whether several documents here have the anchor, the two before it
+        the step of ``STEPS`` that the number of its different texts reaches.
+        """
+        anchor, bucket, several = self.offers(buckets)
+        every, number, count = np.unique(self.anchor, return_inverse=True, return_counts=True)
+        many = np.flatnonzero(count[number] >= STEPS[1])
+        _, different = np.unique(self.digests(many), return_index=True)
+        texts = np.bincount(number[many[different]], minlength=len(every))[np.searchsorted(every, anchor)]
+        step = np.searchsorted(STEPS, np.maximum(texts, 1), side="right") - 1
+        return (anchor >> np.uint64(32) << np.uint64(3)).astype(np.uint32) | (step << 1 | several).astype(np.uint32), bucket
+
     def offers(self, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The different anchors by bucket, their buckets, and whether several documents here have them."""
         order = np.lexsort((self.ids[self.doc], self.anchor))
@@ -100,18 +124,25 @@ class Chunk:
         return anchor[order], bucket[order].astype(np.int64), several[order]
 
     def keep(self, buckets: int, marks: list[dict]) -> None:
-        """Forget the windows whose anchor no other document has, and number the different texts left."""
-        from xxhash import xxh64_intdigest
+        """Forget the windows whose anchor no other document has, and number the different texts left.
 
+        Windows of an anchor with too many texts become texts of their own, with their hash as anchor.
+        """
         anchor, bucket, _ = self.offers(buckets)
-        shared = np.zeros(len(anchor), bool)
+        shared, crowded = np.zeros((2, len(anchor)), bool)
         for mark in marks:
             low, high = np.searchsorted(bucket, [mark["bucket"], mark["bucket"] + 1])
-            shared[low:high] = np.unpackbits(np.frombuffer(mark["data"], np.uint8), count=high - low)
-        left = np.isin(self.anchor, anchor[shared])
-        self.anchor, self.first, self.last, self.doc = (x[left] for x in (self.anchor, self.first, self.last, self.doc))
-        spans = zip(self.first.tolist(), (self.last + SPAN - 1).tolist())
-        digest = np.fromiter((xxh64_intdigest(self.text[a:b]) for a, b in spans), np.uint64, len(self.first))
+            bits = np.unpackbits(np.frombuffer(mark["data"], np.uint8), count=2 * (high - low))
+            shared[low:high], crowded[low:high] = bits.reshape(2, -1)
+        left = np.flatnonzero(np.isin(self.anchor, anchor[shared]))
+        alone = np.isin(self.anchor[left], anchor[crowded])
+        counts = np.where(alone, (self.last - self.first)[left], 1)
+        step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        left, alone = np.repeat(left, counts), np.repeat(alone, counts)
+        self.anchor, self.doc, self.first = self.anchor[left], self.doc[left], self.first[left] + step
+        self.last = np.where(alone, self.first + 1, self.last[left])
+        digest = self.digests(np.arange(len(left)))
+        self.anchor = np.where(alone, digest, self.anchor)
         _, self.sample, self.number = np.unique(digest, return_index=True, return_inverse=True)
         # By bucket, so that answers can be read in the order of the questions.
         order = np.argsort(self.anchor[self.sample] % np.uint64(buckets), kind="stable")
@@ -154,12 +185,13 @@ def packed(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def common_anchors(table: pa.Table) -> pa.Table:
-    """For one bucket, a bit for each anchor of each chunk: whether more than one document has it."""
+    """For one bucket, two bits for each anchor of each chunk: whether more than one document has it, and whether too many texts do."""
     parts = [np.frombuffer(x, np.uint32) for x in table["data"].to_pylist()]
     prints = np.concatenate(parts)
-    _, number, count = np.unique(prints >> 1, return_inverse=True, return_counts=True)
+    _, number, count = np.unique(prints >> 3, return_inverse=True, return_counts=True)
     known = np.bincount(number, weights=prints & 1) > 0
-    bits = np.split((known | (count > 1))[number], np.cumsum([len(p) for p in parts])[:-1])
+    crowded = np.bincount(number, weights=STEPS[prints >> 1 & 3]) > TEXTS_AN_ANCHOR
+    bits = np.split(np.stack([known | (count > 1), crowded])[:, number], np.cumsum([len(p) for p in parts])[:-1], axis=1)
     return table.set_column(table.column_names.index("data"), "data", [[np.packbits(b).tobytes() for b in bits]])
 
 
@@ -286,11 +318,10 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ke
 
     def offer(batches):
         for row in rows_of(batches):
-            anchor, bucket, several = Chunk(row).offers(buckets)
-            prints = (anchor >> np.uint64(32) << np.uint64(1)).astype(np.uint32) | several
+            prints, bucket = Chunk(row).prints(buckets)
             used, first = np.unique(bucket, return_index=True)
             yield batch_of(chunk=pa.array([row["chunk"]] * len(used), pa.int64()), bucket=pa.array(used, pa.int32()),
-                           data=pa.array([x.tobytes() for x in np.split(prints.astype(np.uint32), first[1:])][:len(used)], pa.binary()))
+                           data=pa.array([x.tobytes() for x in np.split(prints, first[1:])][:len(used)], pa.binary()))
 
     def send(batches):
         for row in rows_of(batches):

@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -80,7 +82,31 @@ def plain_repeats(rows):
     return out
 
 
-def test_repeated_passages_go_but_for_the_first(spark, odd_docs, no_docs):
+def test_texts_around_a_common_phrase_are_spread(monkeypatch):
+    monkeypatch.setattr(repeats, "TEXTS_AN_ANCHOR", 100)
+    chance, buckets = random.Random(6), 16
+    letters = lambda n: "".join(chance.choice("abcdefgh ") for _ in range(n))
+    phrase, chunks = letters(45), []
+    for n in range(2):
+        texts = [(letters(40) + phrase + letters(40)).encode() for _ in range(300)]
+        ids, ends = np.arange(300) + 300 * n, np.cumsum([len(t) for t in texts])
+        chunks.append(repeats.Chunk({"text": b"".join(texts), "ids": ids.tobytes(), "ends": ends.tobytes()}))
+    offered, marks = [c.prints(buckets) for c in chunks], [[], []]
+    for bucket in range(buckets):
+        data = [prints[places == bucket].tobytes() for prints, places in offered]
+        for mark, bits in zip(marks, repeats.common_anchors(pa.table({"data": data}))["data"].to_pylist()):
+            mark.append({"bucket": bucket, "data": bits})
+    loads = np.zeros(buckets)
+    for chunk, found in zip(chunks, marks):
+        chunk.keep(buckets, found)
+        windows = (chunk.last - chunk.first)[chunk.sample]
+        loads += np.bincount((chunk.anchor[chunk.sample] % np.uint64(buckets)).astype(int), weights=windows, minlength=buckets)
+    assert loads.sum() > 5000 and loads.max() < 2 * loads.mean()
+
+
+@pytest.mark.parametrize("texts_an_anchor", [repeats.TEXTS_AN_ANCHOR, 2])
+def test_repeated_passages_go_but_for_the_first(spark, odd_docs, no_docs, monkeypatch, texts_an_anchor):
+    monkeypatch.setattr(repeats, "TEXTS_AN_ANCHOR", texts_an_anchor)
     chance = random.Random(5)
     passages = ["".join(chance.choice("abc é") for _ in range(90)) for _ in range(5)]
     parts = lambda: chance.choice([chance.choice(passages)[chance.randint(0, 30):chance.randint(40, 90)], "x" * chance.randint(0, 400), ""])
