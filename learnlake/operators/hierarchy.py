@@ -35,7 +35,7 @@ WITH RECURSIVE walk AS (
   SELECT course_id, node, CAST(NULL AS STRING) AS parent_id, 0 AS depth, 1 AS position,
          array(node.identifier) AS path, array(1) AS position_path
   FROM (SELECT identifier AS course_id, from_json(hierarchy, '{schema}') AS node
-        FROM {{trees}} WHERE json_object_keys(hierarchy) IS NOT NULL)
+        FROM {{trees}})
   UNION ALL
   SELECT course_id, node, parent_id, depth, position,
          concat(parent_path, array(node.identifier)), concat(parent_positions, array(position))
@@ -55,7 +55,7 @@ FROM walk
 
 def flatten_hierarchy(spark: SparkSession, trees: DataFrame) -> DataFrame:
     """One row per node occurrence of every parseable tree in ``trees(identifier, hierarchy)``."""
-    return spark.sql(_WALK_SQL, trees=trees.select("identifier", "hierarchy"))
+    return spark.sql(_WALK_SQL, trees=trees.where(is_json_object("hierarchy")).select("identifier", "hierarchy"))
 
 
 def course_roots(trees: DataFrame) -> DataFrame:

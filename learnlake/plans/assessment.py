@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.functions.dates import epoch_seconds
-from learnlake.functions.scores import ceil_pct, fraction_parts, pct_text
+from learnlake.functions.scores import fraction_parts, score_pct
 from learnlake.functions.text import md5_of
 from learnlake.operators.hierarchy import assessment_nodes as tree_assessment_nodes
 from learnlake.operators.hierarchy import course_roots, flatten_hierarchy
@@ -77,8 +77,8 @@ def attempt_stats(attempts: DataFrame) -> DataFrame:
 def score_percentages(attempts: DataFrame) -> DataFrame:
     """Score percentage from the numeric totals and from the ``score/max`` text, compared."""
     num, den = fraction_parts("grand_total")
-    from_totals = pct_text(ceil_pct("total_score", "total_max_score"))
-    from_text = pct_text(ceil_pct(num, den))
+    from_totals = score_pct("total_score", "total_max_score")
+    from_text = score_pct(num, den)
     return attempts.select(
         "user_id", "course_id", "batch_id", "content_id", "attempt_id",
         from_totals.alias("pct_from_totals"), from_text.alias("pct_from_text"),

@@ -1,58 +1,65 @@
-"""Declared user report: per tenant, users' self-declarations made to an organisation
-they have an active consent with, with school details, decrypted declared and profile
-contacts, profile locations, user types and root organisation; split by provider.
+"""What users declared about themselves to a tenant, as a list of points to settle.
 
-Input ``declarations``: userid, orgid, persona, userinfo map (``declared-email``,
-``declared-phone``, ``declared-school-name``, ``declared-school-udise-code``,
-``declared-ext-id``).  Rows whose organisation has no channel (provider) drop out.
+An administrator uses it to confirm or correct declarations, so every row sets what was
+declared beside what the platform knows and names the differences.  Only declarations to an
+organisation that the user has an active consent with are shown.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.functions.crypto import decrypt_or_keep
 from learnlake.plans.users import build_user_profiles
 from learnlake.sources.tables import Tables, read_table
 
-# Keys of the declaration map.
-DECLARED_KEYS = ("declared-email", "declared-phone", "declared-school-name", "declared-school-udise-code", "declared-ext-id")
-
 
 def declared_user_report(declarations: DataFrame, consents: DataFrame, users: DataFrame, memberships: DataFrame,
                          orgs: DataFrame, locations: DataFrame, key: str, salt: str) -> DataFrame:
-    active = consents.where((F.lower(F.trim("status")) == "active") & (F.lower("object_type") == "organisation")).select(
-        F.col("user_id").alias("userid"), F.col("consumer_id").alias("orgid")
-    )
-    rows = declarations.join(active, ["userid", "orgid"], "left_semi")
-    info = F.col("userinfo")
-    rows = rows.select("userid", "orgid", *[F.try_element_at(info, F.lit(k)).alias(k) for k in DECLARED_KEYS])
-    provider = orgs.where(F.col("channel").isNotNull()).select(F.col("id").alias("orgid"), F.col("channel").alias("provider"))
-    rows = rows.join(provider, "orgid")
-    org_email, _ = decrypt_or_keep("declared-email", key, salt)
-    org_phone, _ = decrypt_or_keep("declared-phone", key, salt)
-    profiles = build_user_profiles(users.join(rows.select(F.col("userid").alias("id")).distinct(), "id", "left_semi"),
-                                   memberships, orgs, locations)
-    contacts = users.select(F.col("id").alias("userid"), "email", "phone")
-    p_email, _ = decrypt_or_keep("email", key, salt)
-    p_phone, _ = decrypt_or_keep("phone", key, salt)
-    people = profiles.join(contacts, "userid").select(
-        "userid", F.concat_ws(" ", "firstname", "lastname").alias("name"), "state", "district", "block", "cluster",
-        "usertype", "usersubtype", F.col("orgname").alias("root_org"), p_email.alias("profile_email"), p_phone.alias("profile_phone"),
-    )
-    out = rows.join(people, "userid", "left")
-
-    def blank(c):
-        return F.coalesce(F.col(c), F.lit(""))
-
-    return out.select(
-        "name", "userid", blank("state").alias("state"), blank("district").alias("district"), blank("block").alias("block"),
-        blank("cluster").alias("cluster"), F.col("declared-school-name").alias("school_name"),
-        F.col("declared-school-udise-code").alias("school_udise_id"), F.col("declared-ext-id").alias("state_ext_id"),
-        "profile_email", "profile_phone", org_phone.alias("org_phone"), org_email.alias("org_email"),
-        "usertype", "usersubtype", "root_org", "provider",
-    )
+    """One row per declaration with ``to_settle``, the names of its points that need a decision.
+
+    ``school code``: no active school of the tenant has it.  ``school``: the user belongs to another
+    one.  ``email`` and ``phone``: declared, but not the one in the profile.  ``account``: it is gone.
+    """
+    agreed = consents.where((F.lower(F.trim("status")) == "active") & (F.lower("object_type") == "organisation"))
+    shown = declarations.join(agreed.select(F.col("user_id").alias("userid"), F.col("consumer_id").alias("orgid")), ["userid", "orgid"], "left_semi")
+    tenants = orgs.where(F.col("channel").isNotNull()).select(F.col("id").alias("orgid"), F.col("channel").alias("tenant"))
+
+    def declared(name: str) -> Column:
+        return F.nullif(F.trim(F.try_element_at("userinfo", F.lit(f"declared-{name}"))), F.lit(""))
+
+    rows = shown.join(tenants, "orgid").select(
+        "tenant", "userid", "persona", "status", F.coalesce("updatedon", "createdon").alias("declared_on"),
+        F.struct(decrypt_or_keep(declared("email"), key, salt)[0].alias("email"), decrypt_or_keep(declared("phone"), key, salt)[0].alias("phone"),
+                 declared("school-name").alias("school"), declared("school-udise-code").alias("school_code"),
+                 declared("ext-id").alias("staff_id")).alias("declared"))
+    # The codes of a tenant's schools: several schools may share one.
+    schools = orgs.where((F.col("organisationtype") == "2") & (F.col("status") == 1)).groupBy(
+        F.col("channel").alias("tenant"), F.col("externalid").alias("school_code")).agg(F.min("orgname").alias("registered_school"))
+    rows = rows.withColumn("school_code", F.col("declared.school_code")).join(schools, ["tenant", "school_code"], "left")
+
+    told = users.join(rows.select(F.col("userid").alias("id")).distinct(), "id", "left_semi")
+    contacts = told.select(F.col("id").alias("userid"), decrypt_or_keep("email", key, salt)[0].alias("email"),
+                           decrypt_or_keep("phone", key, salt)[0].alias("phone"))
+    known = build_user_profiles(told, memberships, orgs, locations).join(contacts, "userid").select(
+        "userid", F.concat_ws(" ", "firstname", "lastname").alias("person"),
+        F.struct("email", "phone", F.col("schoolname").alias("school"), F.col("schooludisecode").alias("school_code"),
+                 F.concat_ws(" / ", "state", "district", "block", "cluster").alias("place"), F.col("usertype").alias("role")).alias("profile"))
+
+    def differs(point: str, rule=F.col) -> Column:
+        return F.col(f"declared.{point}").isNotNull() & ~F.equal_null(rule(f"declared.{point}"), rule(f"profile.{point}"))
+
+    points = {
+        "account": F.col("profile").isNull(),
+        "school code": F.col("declared.school_code").isNotNull() & F.col("registered_school").isNull(),
+        "school": F.col("registered_school").isNotNull() & differs("school_code"),
+        "email": differs("email", F.lower),
+        "phone": differs("phone"),
+    }
+    named = F.array_compact(F.array(*[F.when(open_, F.lit(name)) for name, open_ in points.items()]))
+    return rows.join(known, "userid", "left").select(
+        "tenant", named.alias("to_settle"), "userid", "person", "persona", "status", "declared_on", "declared", "profile", "registered_school")
 
 
 def declared_user_report_job(spark: SparkSession, root: str, key: str, salt: str) -> DataFrame:

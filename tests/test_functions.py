@@ -21,17 +21,18 @@ def test_completion_pct_optional_keys_leave_numerator_only(spark):
     assert got == [50]
 
 
-def test_ceil_pct_multiplies_first(spark):
-    rows = [(7.0, 100.0), (21.0, 40.0), (1.0, 3.0), (5.0, 0.0), (None, 4.0), (3.0, None)]
-    got = one(spark, scores.ceil_pct("s", "m"), "s double, m double", rows)
-    assert got == [7, 53, 34, None, None, None]
+def test_score_percentages_are_exact_at_any_size(spark):
+    rows = [(7.0, 100.0), (21.0, 40.0), (1.0, 3.0), (0.0, 5.0), (None, 1.0), (1.0, None), (1.0, 0.0), (1.0, -2.0), (1e40, 10.0), (5.0, 1e-14), (1e-13, 2e-13), (1e-20, 1.0)]
+    assert one(spark, scores.score_pct("s", "m"), "s double, m double", rows) == [
+        "7%", "53%", "34%", "0%", None, None, None, None, "1" + "0" * 41 + "%", "50000000000000000%", "50%", "1%"]
 
 
-def test_fraction_parts_need_a_slash(spark):
+def test_fractions_need_a_slash_and_two_numbers(spark):
     num, den = scores.fraction_parts("g")
-    df = spark.createDataFrame([("7/100",), ("7",), (None,), (" 3 / 4 ",), ("a/b",), ("1/2/3",)], "g string")
-    got = [tuple(r) for r in df.select(num, den).collect()]
-    assert got == [(7.0, 100.0), (None, None), (None, None), (3.0, 4.0), (None, None), (1.0, None)]
+    texts = [" 3.5 / 4 ", "1e2/+5.", "3", None, "a/4", "5d/10", "5/10f", "NaN/1", "1/Infinity", "1/2/3", "/4", ".5/1"]
+    rows = [(x,) for x in texts]
+    got = list(zip(one(spark, num, "g string", rows), one(spark, den, "g string", rows)))
+    assert got == [(3.5, 4.0), (100.0, 5.0)] + [(None, None)] * 9 + [(0.5, 1.0)]
 
 
 def test_capped_pct_truncates(spark):
@@ -86,12 +87,12 @@ def test_batch_status_labels(spark):
 def test_location_and_user_type_json(spark):
     rows = [('[{"id":"s1","type":"State"},{"id":"d1","type":"district"},{"id":"s2","type":"state"}]',
              '[{"type":"teacher","subType":"hm"},{"type":"other"},{"type":"teacher","subType":"crp"},{"type":""}]'),
-            ('[{"id":', "not json"), (None, None)]
+            ('[{"id":', "not json"), (None, None), ('[{"id":"s1","type":"state"}] more', '[{"type":"teacher"}] more')]
     df = spark.createDataFrame(rows, "loc string, ut string")
     e = location_entries("loc")
     got = df.select(first_location_id(e, "state"), first_location_id(e, "district"),
                     profile_types("ut", "type"), profile_types("ut", "subType")).collect()
-    assert [tuple(r) for r in got] == [("s1", "d1", "teacher,other", "hm,crp"), (None, None, "", ""), (None, None, "", "")]
+    assert [tuple(r) for r in got] == [("s1", "d1", "teacher,other", "hm,crp"), *[(None, None, "", "")] * 3]
 
 
 def test_decrypt_round_trip_and_pass_through(spark):

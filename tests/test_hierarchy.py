@@ -71,3 +71,10 @@ def test_walk_has_no_depth_limit(spark):
     nodes = h.flatten_hierarchy(spark, df)
     assert nodes.agg({"depth": "max"}).first()[0] == 120
     assert nodes.count() == 121
+
+
+def test_text_after_a_tree_makes_it_unreadable(spark):
+    trees = spark.createDataFrame([("a", '{"identifier":"a","leafNodes":["x"]} junk'), ("b", '{"identifier":"b"}'), ("c", '{"identifier":"c"},{}')],
+                                  "identifier string, hierarchy string")
+    assert [r.course_id for r in h.flatten_hierarchy(spark, trees).collect()] == ["b"]
+    assert [r.course_id for r in h.course_roots(trees).collect()] == ["b"]

@@ -37,24 +37,29 @@ def test_programme_report_gates_personal_data(spark):
     assert program_user_report(progs, users(spark), KEY, SALT, some).count() == 0
 
 
-def test_declared_report_needs_active_org_consent_and_a_provider(spark):
-    decl = spark.createDataFrame([("u1", "s1", "teacher", {"declared-email": "x", "declared-school-name": "S"}),
-                                  ("u2", "s1", "teacher", {}), ("u1", "s2", "teacher", {})],
-                                 "userid string, orgid string, persona string, userinfo map<string,string>")
-    decl = decl.withColumn("userinfo", F.map_concat(
-        "userinfo", F.create_map(
-            F.lit("declared-phone"), encrypt_for_tests(F.lit("222"), KEY, SALT))))
-    consents = spark.createDataFrame([("u1", "s1", "s1", "Organisation", "ACTIVE"), ("u2", "s1", "s1", "Organisation", "REVOKED"),
-                                      ("u1", "s2", "s2", "Organisation", "ACTIVE")],
-                                     "user_id string, consumer_id string, object_id string, object_type string, status string")
-    orgs = spark.createDataFrame([("s1", "School", "tn01", "tn01", "t1", "X1", True, "2"), ("s2", "Other", None, None, "t1", None, True, "2"),
-                                  ("t1", "Tenant", "tn01", "tn01", "t1", None, True, "5")],
-                                 "id string, orgname string, channel string, slug string, rootorgid string, externalid string, istenant boolean, organisationtype string")
-    members = spark.createDataFrame([("u1", "t1")], "userid string, organisationid string")
+def test_declarations_name_what_differs_from_the_profile(spark):
+    may = dt.datetime(2024, 5, 1)
+    # Made-up declarations: one to settle, one without consent, one to an organisation without tenant, one of a deleted account.
+    told = {"declared-email": "other@example.invalid", "declared-school-name": "S", "declared-school-udise-code": "X9"}
+    right = {"declared-email": "ADA@example.invalid", "declared-phone": "111", "declared-school-udise-code": "X1", "declared-ext-id": " "}
+    decl = spark.createDataFrame(
+        [("u1", "t1", "teacher", told, "PENDING", None, may), ("u1", "t1", "staff", right, "PENDING", may, None), ("u2", "t1", "teacher", {}, None, may, None),
+         ("u1", "s2", "teacher", {}, None, may, None), ("u9", "t1", "teacher", None, None, may, None)],
+        "userid string, orgid string, persona string, userinfo map<string,string>, status string, createdon timestamp, updatedon timestamp")
+    decl = decl.withColumn("userinfo", F.transform_values("userinfo", lambda k, v: F.when(k == "declared-phone", encrypt_for_tests(v, KEY, SALT)).otherwise(v)))
+    consents = spark.createDataFrame([("u1", "t1", "Organisation", "ACTIVE "), ("u2", "t1", "Organisation", "REVOKED"), ("u9", "t1", "organisation", "active"),
+                                      ("u1", "s2", "Organisation", "ACTIVE")], "user_id string, consumer_id string, object_type string, status string")
+    orgs = spark.createDataFrame([("s1", "School", "tn01", "tn01", "t1", "X1", False, "2", 1), ("s2", "Other", None, None, "t1", None, False, "2", 1),
+                                  ("t1", "Tenant", "tn01", "tn01", "t1", None, True, "5", 1)],
+                                 "id string, orgname string, channel string, slug string, rootorgid string, externalid string, istenant boolean, organisationtype string, status int")
+    members = spark.createDataFrame([("u1", "t1"), ("u1", "s1")], "userid string, organisationid string")
     locs = spark.createDataFrame([], "id string, name string, type string")
     out = declared_user_report(decl, consents, users(spark), members, orgs, locs, KEY, SALT).collect()
-    assert [(r.userid, r.provider, r.school_name, r.org_phone, r.org_email, r.profile_email, r.root_org) for r in out] == [
-        ("u1", "tn01", "S", "222", "x", "ada@example.invalid", "Tenant")]
+    assert {(r.tenant, r.userid, r.persona, r.person, tuple(r.to_settle), r.registered_school, r.declared_on) for r in out} == {
+        ("tn01", "u1", "teacher", "Ada L", ("school code", "email"), None, may), ("tn01", "u1", "staff", "Ada L", (), "School", may),
+        ("tn01", "u9", "teacher", None, ("account",), None, may)}
+    staff = next(r for r in out if r.persona == "staff")
+    assert (staff.declared.phone, staff.declared.staff_id, staff.profile.email, staff.profile.school) == ("111", None, "ada@example.invalid", "School")
 
 
 def test_certificate_migration_events_and_rejects(spark):
