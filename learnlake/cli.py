@@ -15,7 +15,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from learnlake.plans import assessment, courses, enrolments, exports, geography, history, maintenance, reports, requests, rescoring, scorecard, telemetry, users
+from learnlake.plans import assessment, courses, enrolments, eventdays, exports, geography, history, maintenance, publishing, reach, reports, requests, rescoring, scorecard, telemetry, users
 from learnlake.session import configure, ensure_checkpoint_dir
 from learnlake.sources.sinks import write_report
 
@@ -45,6 +45,9 @@ PRODUCTS = {
     "approx_daily_active_learners": telemetry.approx_daily_active_learners_job,
     "replay_assessments": telemetry.replay_assessments_job,
     "publish_scheduled_reports": reports.publish_scheduled_reports_job,
+    "replay_event_days": eventdays.replay_event_days_job,
+    "publish_progress_exports": publishing.publish_progress_exports_job,
+    "learner_reach": reach.learner_reach_job,
     "run_export_requests": requests.run_export_requests_job,
     "rescore_attempts": rescoring.rescore_attempts_job,
     "tenant_monthly_scorecard": scorecard.tenant_monthly_scorecard_job,

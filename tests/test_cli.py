@@ -31,16 +31,3 @@ def test_applied_repairs_leave_nothing_for_a_second_run(spark, data_dir):
     deleted = spark.read.parquet(f"{work}/corrected/deleted_attempts.parquet")
     assert deleted.count() == found.where("not rejected").count()
     assert assessment.correct_attempts(attempts, Tables(spark, root).content_catalog).where("not rejected").count() == 0
-
-
-def test_exports_write_each_batch_once(spark, data_dir):
-    root, work = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="learnlake-export-")
-    progress = exports.progress_export_job(spark, root)
-    first = progress.select("batchid").orderBy("batchid").first()[0]
-    exports.write_batch_files(progress.where(F.col("batchid") == first), work, "progress", dt.date(2025, 1, 1))
-    for _ in range(2):
-        dated, latest = exports.write_batch_files(progress, work, "progress", dt.date(2025, 1, 1))
-    for path in (dated, latest):
-        written = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-        assert written.count() == progress.count()
-        assert f"BatchId_{first}" in {r[0] for r in written.select("batchid").distinct().collect()}

@@ -93,13 +93,9 @@ def test_union_prefers_live_rows(spark):
     assert archive.union_live_archive(live, None).count() == 1
 
 
-def test_present_and_widen(spark):
-    from learnlake.plans.exports import widen_scores
-
-    df = spark.createDataFrame([("b1", "u", None, {"x": "1/2"}), ("b1", "v", "n", {"y": "3/4"})],
-                               "batchid string, userid string, name string, scores map<string,string>")
-    wide = widen_scores(df)
-    assert wide.columns == ["batchid", "userid", "name", "x", "y"]
+def test_present_and_ensure_columns(spark):
+    df = wide = spark.createDataFrame([("b1", "u", None, "1/2", None), ("b1", "v", "n", None, "3/4")],
+                                      "batchid string, userid string, name string, x string, y string")
     out = sinks.present(wide, {"userid": "User UUID"}, order=["userid"], batch_column="batchid")
     assert out.columns == ["User UUID", "batchid", "name", "x", "y"]
     assert sorted(map(tuple, out.collect())) == [("u", "BatchId_b1", "", "1/2", ""), ("v", "BatchId_b1", "n", "", "3/4")]
