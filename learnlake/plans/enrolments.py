@@ -17,7 +17,7 @@ from learnlake.operators.prefix import ordered_positions
 from learnlake.plans.telemetry import activity_bounds
 from learnlake.sources import sinks
 from learnlake.sources import telemetry as tl
-from learnlake.sources.tables import Tables
+from learnlake.sources.tables import Tables, read_id_list
 
 ENROLMENT_KEY = ["userid", "courseid", "batchid"]
 BUSINESS_ZONE = "+05:30"
@@ -55,9 +55,8 @@ def enrolment_timeline(enrolments: DataFrame) -> DataFrame:
 
 def enrolment_day_rollup(enrolments: DataFrame) -> DataFrame:
     """Enrolments collapsed into daily segments by course, batch, status and active flag."""
-    return enrolments.groupBy(
-        F.to_date(enrolment_time()).alias("day"), "courseid", "batchid", "status", "active"
-    ).agg(F.count(F.lit(1)).alias("enrolments"))
+    dated = enrolments.select(F.to_date(enrolment_time()).alias("day"), "courseid", "batchid", "status", "active")
+    return sinks.snapshot_rollup(dated, ["courseid", "batchid", "status", "active"], day_col="day", count_as="enrolments")
 
 
 # ---------------------------------------------------------------- certificates
@@ -363,8 +362,12 @@ def enrolment_timeline_job(spark: SparkSession, root: str) -> DataFrame:
     return enrolment_timeline(Tables(spark, root).user_enrolments)
 
 
-def enrolment_day_rollup_job(spark: SparkSession, root: str) -> DataFrame:
-    return enrolment_day_rollup(Tables(spark, root).user_enrolments)
+def enrolment_day_rollup_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The rollup; with ``out`` it is also written there, one folder per day, replacing those of the same days."""
+    rollup = enrolment_day_rollup(Tables(spark, root).user_enrolments)
+    if out is not None:
+        sinks.merge_days(out, rollup)
+    return rollup
 
 
 def issued_certificates_job(spark: SparkSession, root: str) -> DataFrame:
@@ -437,9 +440,11 @@ def admit_within_quota_job(spark: SparkSession, root: str, max_batches: int = 30
     return admit_within_quota(t.course_batches, t.user_enrolments, t.content_catalog, max_batches, max_size)
 
 
-def certification_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+def certification_metrics_job(spark: SparkSession, root: str, course_file: str | None = None) -> DataFrame:
+    """The metrics of the courses listed in ``course_file`` (CSV with a column courseid), or of all that have batches."""
     t = Tables(spark, root)
-    return certification_metrics(t.course_batches, t.user_enrolments, t.assessment_attempts)
+    listed = read_id_list(spark, course_file) if course_file else None
+    return certification_metrics(t.course_batches, t.user_enrolments, t.assessment_attempts, listed)
 
 
 def collection_summary_job(spark: SparkSession, root: str) -> DataFrame:

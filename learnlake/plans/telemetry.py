@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.functions.text import decode_batch_status, md5_of
+from learnlake.sources import sinks
 from learnlake.sources import telemetry as tl
 from learnlake.sources.tables import Tables
 
@@ -193,10 +194,46 @@ def replay_assessments_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 MAX_MESSAGE_BYTES = 1_000_000
+QUESTIONS = ',"question_ids":'
 
 
-def replay_messages(replay: DataFrame, max_bytes: int = MAX_MESSAGE_BYTES) -> tuple[DataFrame, DataFrame]:
-    """(messages within the size limit, rejected oversize messages) as JSON text."""
-    msg = replay.select(*REPLAY_KEY, F.to_json(F.struct(*replay.columns)).alias("value"))
-    size = F.octet_length("value")
-    return msg.where(size <= max_bytes), msg.where(size > max_bytes)
+def split_by_size(routed: DataFrame, max_bytes: int = MAX_MESSAGE_BYTES) -> tuple[DataFrame, DataFrame]:
+    """Routed answers whose message stays within ``max_bytes``, and those of larger messages.
+
+    Sizes are summed over the answers, so no message is built to find out that it is too large.
+    """
+    # Every question id adds itself and a comma to the list; the last comma makes room for a bracket.
+    per_message = routed.groupBy(*REPLAY_KEY).agg(
+        F.count(F.lit(1)).alias("answers"), F.sum("score").alias("total_score"), F.min("answered_at").alias("first_answer"),
+        F.max("answered_at").alias("last_answer"), F.sum(F.octet_length(F.to_json(F.array("question_id"))) - 1).alias("_questions"))
+    head = F.octet_length(F.to_json(F.struct(*[c for c in per_message.columns if c != "_questions"])))
+    large = per_message.where(head + len(QUESTIONS) + F.col("_questions") + 1 > max_bytes).select(*REPLAY_KEY)
+    return routed.join(large, REPLAY_KEY, "left_anti"), routed.join(large, REPLAY_KEY, "left_semi")
+
+
+def replay_messages(routed: DataFrame, max_bytes: int = MAX_MESSAGE_BYTES) -> tuple[DataFrame, DataFrame]:
+    """(one JSON message per attempt, the single answers of attempts whose message would be too large)."""
+    small, large = split_by_size(routed, max_bytes)
+    grouped = group_replay(small)
+    return grouped.select(*REPLAY_KEY, "answers", F.to_json(F.struct(*grouped.columns)).alias("value")), large
+
+
+def write_replay_job(spark: SparkSession, root: str, out: str | None = None, max_bytes: int = MAX_MESSAGE_BYTES) -> DataFrame:
+    """Write the replay as JSON lines, messages and refused answers apart, and report both as read back.
+
+    Running it again for the same ``out`` replaces both.
+    """
+    t = Tables(spark, root)
+    answers = self_assess_answers(assess_answers(tl.events(t.telemetry_lines)), t.content_catalog)
+    routed = answers_to_batches(answers, t.user_enrolments).checkpoint()
+    messages, refused = replay_messages(routed, max_bytes)
+    out = out or sinks.scratch_path(spark, "replay")
+    messages.select("value").write.mode("overwrite").text(f"{out}/messages")
+    sinks.write_events(refused, f"{out}/refused", mode="overwrite")
+
+    def report(kind: str, answers) -> DataFrame:
+        return spark.read.text(f"{out}/{kind}").agg(
+            F.lit(kind).alias("output"), F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum(answers), F.lit(0)).cast("bigint").alias("answers"),
+            F.coalesce(F.max(F.octet_length("value")), F.lit(0)).cast("bigint").alias("largest"))
+
+    return report("messages", F.get_json_object("value", "$.answers").cast("bigint")).unionAll(report("refused", F.lit(1)))

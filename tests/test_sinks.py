@@ -153,13 +153,30 @@ def test_rollup_collapses_identical_rows(spark):
     assert got == [(dt.date(2024, 1, 1), "c", 1, 2), (dt.date(2024, 1, 2), "c", 2, 1)]
 
 
-def test_oversize_messages_go_to_rejects(spark):
-    from learnlake.plans.telemetry import replay_messages
-
-    df = spark.createDataFrame([("u", "c", "b", "x", "a", 1, ["q"] * 3), ("u", "c", "b", "y", "a", 1, ["q" * 50] * 40)],
-                               "user_id string, course_id string, batch_id string, content_id string, attempt_id string, answers int, question_ids array<string>")
-    ok, rejected = replay_messages(df, max_bytes=1000)
-    assert [r.content_id for r in ok.collect()] == ["x"] and [r.content_id for r in rejected.collect()] == ["y"]
+def test_oversize_messages_are_refused_as_single_answers(spark):
+    from learnlake.plans.telemetry import group_replay, replay_messages
+
+    # Made-up answers: question ids with quotes, other scripts, and none.
+    ids = ["q1", 'a "b"', "漢字", None, "back\\slash"]
+    rows = [("u", "c", "b", content, "a", dt.datetime(2024, 1, 1, 0, i % 60), f"m{i}", ids[i % 5], 0.5 * i) for content, n in (("x", 3), ("y", 40)) for i in range(n)]
+    routed = spark.createDataFrame(rows, "user_id string, course_id string, batch_id string, content_id string, attempt_id string, "
+                                         "answered_at timestamp, mid string, question_id string, score double")
+    sizes = {r.content_id: len(r.value.encode()) for r in replay_messages(routed)[0].collect()}
+    assert group_replay(routed).count() == len(sizes) == 2
+    for limit, refused in ((sizes["y"], 0), (sizes["y"] - 1, 40), (sizes["x"], 40), (sizes["x"] - 1, 43)):
+        messages, answers = replay_messages(routed, limit)
+        assert answers.count() == refused and messages.agg(F.coalesce(F.sum("answers"), F.lit(0))).first()[0] == 43 - refused
+
+
+def test_replay_is_written_once(spark, data_dir):
+    from learnlake.plans import telemetry
+
+    out, root = fresh_dir(), os.path.join(data_dir, "sf0.001")
+    whole = telemetry.replay_assessments_job(spark, root).agg(F.count(F.lit(1)), F.sum("answers")).first()
+    for _ in range(2):
+        report = {r.output: tuple(r)[1:] for r in telemetry.write_replay_job(spark, root, out).collect()}
+        assert report["messages"][:2] == tuple(whole) and report["refused"] == (0, 0, 0)
+    assert telemetry.write_replay_job(spark, root, out, max_bytes=1).where("output = 'refused'").first().lines == whole[1]
 
 
 def test_resumable_write_skips_finished_partitions(spark):
@@ -204,3 +221,18 @@ def test_a_day_run_again_without_rows_is_emptied(spark):
     history.fold_days(path, report, days)
     history.fold_days(path, report.limit(0), days[:1])
     assert [r.day for r in history.read_history(spark, path).collect()] == days[1:]
+
+
+def test_metrics_of_listed_courses_and_stored_rollup(spark, data_dir):
+    from learnlake.plans import enrolments
+
+    root, folder = os.path.join(data_dir, "sf0.001"), fresh_dir()
+    every = {r.courseid: r for r in enrolments.certification_metrics_job(spark, root).collect()}
+    some = sorted(every)[:2]
+    with open(f"{folder}/courses.csv", "w") as f:
+        f.write("\n".join(["courseid", *some, some[0], "unknown"]))
+    assert {r.courseid: r for r in enrolments.certification_metrics_job(spark, root, f"{folder}/courses.csv").collect()} == {c: every[c] for c in some}
+    for _ in range(2):
+        rollup = enrolments.enrolment_day_rollup_job(spark, root, f"{folder}/rollup")
+    stored = spark.read.schema(rollup.schema).parquet(f"{folder}/rollup").select(*rollup.columns)
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, rollup.collect()))
