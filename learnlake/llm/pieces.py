@@ -7,8 +7,8 @@ empty.  Characters outside the vocabulary become one id for each of their bytes.
 
 Words come back often, so a text is first split between words, where no string of the
 vocabulary has a blank after another character, and the agenda runs once for each distinct
-stretch.  Every batch is then compared with the sentencepiece library, text by text; column
-``agrees`` tells the outcome.
+stretch.  In every batch, the stretches that are new are also encoded and decoded by the
+sentencepiece library and compared; column ``agrees`` tells whether all of a text's are equal.
 """
 
 from __future__ import annotations
@@ -27,10 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnlake.llm.tables import text_table
+from learnlake.llm.tokens import plain_processor
 
 # Words with the blanks before them; the whole text, for vocabularies with strings of several words.
 SPLITS = (r" *[^ ]+| +", r"(?s:.+)")
 REMEMBERED = 800_000
+# Characters up to which the agenda of a stretch is a plain list.
+SHORT = 64
+NEVER = float("inf")
 ENCODED = "struct<ids: array<int>, decoded: string, agrees: boolean>"
 
 
@@ -38,7 +42,6 @@ class Coder:
     """Encodes and decodes under one vocabulary, as the library does without sampling."""
 
     def __init__(self, model: bytes, begin: bool = True, end: bool = True):
-        from sentencepiece import SentencePieceProcessor
         from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
         proto = ModelProto.FromString(model)
@@ -49,7 +52,7 @@ class Coder:
             raise ValueError("needs a merge-type vocabulary with byte fallback and plain normalisation")
         # Every stray byte counts for itself, where Python would replace some together.
         codecs.register_error("one by one", lambda error: ("\ufffd" * (error.end - error.start), error.end))
-        self.library, self.begin, self.end = SentencePieceProcessor(model_proto=model), begin, end
+        self.library, self.begin, self.end, self.differing = plain_processor(model), begin, end, set()
         self.ids, self.order, self.bytes_of, single = {}, {}, [], {}
         for i, piece in enumerate(proto.pieces):
             text = piece.piece.replace("▁", " ")
@@ -66,8 +69,28 @@ class Coder:
 
     def merge(self, text: str) -> list[int]:
         """The ids of one stretch of text, by the agenda."""
-        symbols, following = list(text), list(range(1, len(text) + 1))
-        previous = list(range(-1, len(text) - 1))
+        symbols = self.merge_short(list(text)) if len(text) <= SHORT else self.merge_long(list(text))
+        ids = list(map(self.ids.get, symbols))
+        return ids if None not in ids else [
+            x for s, i in zip(symbols, ids) for x in ([i] if i is not None else map(self.byte_ids.__getitem__, s.encode()))]
+
+    def merge_short(self, symbols: list[str]) -> list[str]:
+        """Keeps the agenda as a list with the order of every neighbouring pair, which is quickest for single words."""
+        order = self.order.get
+        agenda = [order(a + b, NEVER) for a, b in zip(symbols, symbols[1:])]
+        while agenda and (first := min(agenda)) != NEVER:
+            i = agenda.index(first)
+            symbols[i] += symbols.pop(i + 1)
+            del agenda[i]
+            if i:
+                agenda[i - 1] = order(symbols[i - 1] + symbols[i], NEVER)
+            if i < len(agenda):
+                agenda[i] = order(symbols[i] + symbols[i + 1], NEVER)
+        return symbols
+
+    def merge_long(self, symbols: list[str | None]) -> list[str]:
+        """Keeps the agenda as a heap, so that the time hardly grows faster than the text."""
+        following, previous = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
         agenda = [(self.order[pair], i, pair) for i, pair in enumerate(map("".join, zip(symbols, symbols[1:]))) if pair in self.order]
         heapify(agenda)
 
@@ -89,19 +112,27 @@ class Coder:
                 offer(i, after)
             if previous[i] >= 0:
                 offer(previous[i], i)
-        return [x for s in symbols if s is not None
-                for x in ([self.ids[s]] if s in self.ids else map(self.byte_ids.__getitem__, s.encode()))]
+        return [s for s in symbols if s is not None]
 
-    def encode(self, text: str) -> array:
-        """The ids of a whole text; an empty one has no more than its begin and end."""
+    def encode(self, text: str) -> tuple[array, bool]:
+        """The ids of a whole text, and whether the library agrees; an empty text has no more than its begin and end."""
         found = self.stretches.findall(" " + text.replace("▁", " ")) if text else []
         if new := set(found).difference(self.known):
             if len(self.known) > REMEMBERED:
                 self.known, new = {}, set(found)
-            self.known.update((s, array("i", self.merge(s)).tobytes()) for s in new)
+            self.learn(list(new))
         ids = array("i", [self.library.bos_id()] * self.begin)
         ids.frombytes(b"".join(map(self.known.__getitem__, found)))
-        return ids + array("i", [self.library.eos_id()] * self.end)
+        return ids + array("i", [self.library.eos_id()] * self.end), self.differing.isdisjoint(found)
+
+    def learn(self, stretches: list[str]) -> None:
+        """Encode stretches by the agenda and note those for which the library gives other ids, or another text from them."""
+        merged = list(map(self.merge, stretches))
+        self.known.update(zip(stretches, (array("i", ids).tobytes() for ids in merged)))
+        theirs = self.library.encode(stretches, num_threads=1)
+        # Single stretches keep the blank before them in the library.
+        texts = (text.removeprefix(" ") for text in self.library.decode(theirs, num_threads=1))
+        self.differing.update(s for s, own, other, text in zip(stretches, merged, theirs, texts) if own != other or self.decode(own) != text)
 
     def decode(self, ids) -> str:
         """The text of any ids, without the blank that encoding puts before it; stray bytes become U+FFFD."""
@@ -110,11 +141,6 @@ class Coder:
             text = text[1:]
         return text.decode(errors="one by one")
 
-    def agrees(self, text: str, ids: array, decoded: str) -> bool:
-        """Whether the library gives the same ids and the same text from them."""
-        theirs = self.library.encode(text, add_bos=self.begin, add_eos=self.end)
-        return ids == array("i", theirs) and decoded == self.library.decode(theirs)
-
 
 def encode(docs: DataFrame, model_path: str, begin: bool = True, end: bool = True, text: str = "text") -> DataFrame:
     """``docs`` with a column ``encoded``: the ``ids`` of the text, the text ``decoded`` from them, and ``agrees``.
@@ -133,9 +159,9 @@ def encode(docs: DataFrame, model_path: str, begin: bool = True, end: bool = Tru
             ids, ends, decoded, agrees = array("i"), array("i", [0]), [], []
             for value in texts:
                 value = value.as_py() or ""
-                found = coder.encode(value)
+                found, agreed = coder.encode(value)
                 decoded.append(coder.decode(found))
-                agrees.append(coder.agrees(value, found, decoded[-1]))
+                agrees.append(agreed)
                 ids.extend(found)
                 ends.append(len(ids))
             lists = pa.ListArray.from_arrays(pa.array(memoryview(ends), pa.int32()), pa.array(memoryview(ids), pa.int32()))

@@ -42,24 +42,41 @@ def test_ids_and_texts_equal_those_of_the_library(spark, odd_docs, no_docs):
     assert pieces.encoding_digests(no_docs, MODEL).count() == 0
 
 
+@pytest.fixture()
+def library():
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_file=MODEL)
+
+
 @needs_model
-def test_any_ids_decode_as_in_the_library(spark):
+def test_any_ids_decode_as_in_the_library(spark, library):
     coder, chance = pieces.Coder(open(MODEL, "rb").read()), random.Random(5)
     lists = [[chance.choice([0, 1, 2, 200, 258, 230, chance.randrange(32000)]) for _ in range(chance.randrange(7))] for _ in range(2000)]
-    assert [coder.decode(x) for x in lists] == [coder.library.decode(x) for x in lists]
+    assert [coder.decode(x) for x in lists] == [library.decode(x) for x in lists]
     rows = spark.createDataFrame([(x,) for x in lists[:20]] + [(None,)], "ids array<int>")
-    assert [r[0] for r in rows.select(pieces.decode(spark, MODEL)("ids")).collect()] == [coder.library.decode(x) for x in lists[:20]] + [None]
+    assert [r[0] for r in rows.select(pieces.decode(spark, MODEL)("ids")).collect()] == [library.decode(x) for x in lists[:20]] + [None]
 
 
 @needs_model
-def test_random_and_very_long_texts_encode_as_in_the_library(monkeypatch):
+@pytest.mark.parametrize("short", [0, 5, 64])
+def test_random_and_very_long_texts_encode_as_in_the_library(monkeypatch, library, short):
     monkeypatch.setattr(pieces, "REMEMBERED", 50)
+    monkeypatch.setattr(pieces, "SHORT", short)
     coder, chance = pieces.Coder(open(MODEL, "rb").read()), random.Random(3)
     parts = ["▁", " ", "  ", "a", "the", " and", "ß", "漢", "🙂", "\n", "\x00", "12", "²", "<s>", "<0x41>", "ing", "�", "é"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(3000)] + ["ab" * 60_000, "word and " * 30_000]
     for text in texts:
-        ids = coder.encode(text)
-        assert coder.agrees(text, ids, coder.decode(ids)), text[:80]
+        ids, agrees = coder.encode(text)
+        theirs = library.encode(text, add_bos=True, add_eos=True)
+        assert (list(ids), coder.decode(ids), agrees) == (theirs, library.decode(theirs), True), text[:80]
+
+
+@needs_model
+def test_a_difference_from_the_library_is_told(monkeypatch):
+    monkeypatch.setattr(pieces.Coder, "merge", lambda self, text: [5] if "odd" in text else self.library.encode(text))
+    coder = pieces.Coder(open(MODEL, "rb").read())
+    assert [coder.encode(t)[1] for t in ("an odd one", "a plain one", "odd again", "plain")] == [False, True, False, True]
 
 
 # ---------------------------------------------------------------- lexical search
