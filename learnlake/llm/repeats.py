@@ -375,12 +375,28 @@ def drop_scratch(spark: SparkSession) -> None:
             spark.sql(f"DROP TABLE {table.name}")
 
 
+def whole_characters(kept: bytes, removed: list[int]) -> str:
+    """The text of what is left around the removed runs, without the characters that a cut went through."""
+    text, at, before = [], 0, 0
+    for start, end in zip([*removed[::2], None], [*removed[1::2], None]):
+        size = len(kept) - at if start is None else start - before
+        text.append(kept[at:at + size].decode(errors="ignore"))
+        at, before = at + size, end
+    return "".join(text)
+
+
 def remaining_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut out of their texts; characters cut in half go too.  Null texts stay null."""
+
+    @F.arrow_udf("string")
+    def joined(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for kept, removed in batches:
+            yield pa.array([None if k is None else whole_characters(k, r) for k, r in zip(kept.to_pylist(), removed.to_pylist())], pa.string())
+
     cut = without_repeats(docs.withColumn("_null", F.col(text).isNull()), key, text, "_kept", "_removed")
-    whole = F.try_validate_utf8(F.col("_kept").cast("string"))
-    clean = F.coalesce(whole, F.replace(F.make_valid_utf8(F.col("_kept").cast("string")), F.lit("\ufffd"), F.lit("")))
-    return cut.withColumn(text, F.when(~F.col("_null"), clean)).select(*docs.columns)
+    # Only texts with cuts go through Python.
+    some = joined(F.when(F.size("_removed") > 0, F.col("_kept")), F.when(F.size("_removed") > 0, F.col("_removed")))
+    return cut.withColumn(text, F.when(~F.col("_null"), F.coalesce(some, F.col("_kept").cast("string")))).select(*docs.columns)
 
 
 def repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -122,6 +122,17 @@ def test_repeated_passages_go_but_for_the_first(spark, odd_docs, no_docs, monkey
         repeats.drop_scratch(spark)
 
 
+def test_only_characters_that_a_cut_went_through_are_lost(spark):
+    passage = "some sixty characters that stand in both of these documents."
+    # The last byte of é and © is the same, so the cut starts within ©.
+    rows = [(1, "é" + passage), (2, "keep \ufffd me ©" + passage + " end \ufffd"), (3, "untouched \ufffd"), (4, passage), (5, None)]
+    try:
+        left = repeats.remaining_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert dict(map(tuple, left)) == {1: rows[0][1], 2: "keep \ufffd me  end \ufffd", 3: "untouched \ufffd", 4: "", 5: None}
+    finally:
+        repeats.drop_scratch(spark)
+
+
 def test_benchmark_overlap(spark, odd_docs, no_docs, monkeypatch):
     chance = random.Random(4)
     say = lambda n: " ".join(chance.choice(["one", "two", "three", "Four", "fünf", "6"]) for _ in range(n))
