@@ -20,7 +20,8 @@ def declared_user_report(declarations: DataFrame, consents: DataFrame, users: Da
     """One row per declaration with ``to_settle``, the names of its points that need a decision.
 
     ``school code``: no active school of the tenant has it.  ``school``: the user belongs to another
-    one.  ``email`` and ``phone``: declared, but not the one in the profile.  ``account``: it is gone.
+    one.  ``email`` and ``phone``: declared, but not the one in the profile, as far as that can be
+    decrypted.  ``account``: it is gone.
     """
     agreed = consents.where((F.lower(F.trim("status")) == "active") & (F.lower("object_type") == "organisation"))
     shown = declarations.join(agreed.select(F.col("user_id").alias("userid"), F.col("consumer_id").alias("orgid")), ["userid", "orgid"], "left_semi")
@@ -40,11 +41,13 @@ def declared_user_report(declarations: DataFrame, consents: DataFrame, users: Da
     rows = rows.withColumn("school_code", F.col("declared.school_code")).join(schools, ["tenant", "school_code"], "left")
 
     told = users.join(rows.select(F.col("userid").alias("id")).distinct(), "id", "left_semi")
-    contacts = told.select(F.col("id").alias("userid"), decrypt_or_keep("email", key, salt)[0].alias("email"),
-                           decrypt_or_keep("phone", key, salt)[0].alias("phone"))
+    contacts = told.select(F.col("id").alias("userid"), *[F.struct(
+        decrypt_or_keep(c, key, salt)[0].alias("value"), (decrypt_or_keep(c, key, salt)[1] | (F.coalesce(c, F.lit("")) == "")).alias("known")).alias(c)
+        for c in ("email", "phone")])
     known = build_user_profiles(told, memberships, orgs, locations).join(contacts, "userid").select(
         "userid", F.concat_ws(" ", "firstname", "lastname").alias("person"),
-        F.struct("email", "phone", F.col("schoolname").alias("school"), F.col("schooludisecode").alias("school_code"),
+        F.col("email.known").alias("email_known"), F.col("phone.known").alias("phone_known"),
+        F.struct(F.col("email.value").alias("email"), F.col("phone.value").alias("phone"), F.col("schoolname").alias("school"), F.col("schooludisecode").alias("school_code"),
                  F.concat_ws(" / ", "state", "district", "block", "cluster").alias("place"), F.col("usertype").alias("role")).alias("profile"))
 
     def differs(point: str, rule=F.col) -> Column:
@@ -54,8 +57,8 @@ def declared_user_report(declarations: DataFrame, consents: DataFrame, users: Da
         "account": F.col("profile").isNull(),
         "school code": F.col("declared.school_code").isNotNull() & F.col("registered_school").isNull(),
         "school": F.col("registered_school").isNotNull() & differs("school_code"),
-        "email": differs("email", F.lower),
-        "phone": differs("phone"),
+        "email": F.col("email_known") & differs("email", F.lower),
+        "phone": F.col("phone_known") & differs("phone"),
     }
     named = F.array_compact(F.array(*[F.when(open_, F.lit(name)) for name, open_ in points.items()]))
     return rows.join(known, "userid", "left").select(
