@@ -25,13 +25,13 @@ def test_percentages_equal_exact_fractions(spark, cases):
     rows = [({f"k{i}": (2 if i < done else 1) for i in range(done + extra)}, leaves, s / 2, m / 2)
             for done, leaves, s, m in [(c[0], c[1], c[2], c[3]) for c in cases] for extra in (0, 3)]
     df = spark.createDataFrame(rows, "m map<string,int>, n int, s double, mx double")
-    got = df.select(scores.completion_pct("m", "n").alias("c"), scores.ceil_pct("s", "mx").alias("p"),
+    got = df.select(scores.completion_pct("m", "n").alias("c"), scores.score_pct("s", "mx").alias("p"),
                     scores.capped_pct(F.size(F.map_filter("m", lambda k, v: v == 2)), "n").alias("t")).collect()
     for (m, n, s, mx), r in zip(rows, got):
         done = sum(1 for v in m.values() if v == 2)
         want_c = 100 if done >= n else math.floor(Fraction(200 * done + n, 2 * n))
         assert r.c == want_c and 0 <= r.c <= 100
-        assert r.p == math.ceil(Fraction(s) * 100 / Fraction(mx))
+        assert r.p == f"{math.ceil(Fraction(s) * 100 / Fraction(mx))}%"
         assert r.t == (100 if done >= n else (100 * done) // n)
 
 
