@@ -2,10 +2,8 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from learnlake.cli import PRODUCTS, main
-from learnlake.plans import assessment, enrolments, exports
+from learnlake.plans import assessment, enrolments
 from learnlake.sources.tables import Tables
 
 
