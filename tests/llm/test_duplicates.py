@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from learnlake.llm import contamination, repeats, simhash
@@ -146,9 +147,11 @@ def test_benchmark_overlap(spark, odd_docs, no_docs, monkeypatch):
             windows.setdefault(tuple(words[at:at + 13]), set()).add(item)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for block in (4 << 20, 500):  # all items at once, and in several blocks
-        monkeypatch.setattr(contamination, "BLOCK_BYTES", block)
-        for r in contamination.contamination(docs, benchmark).collect():
+    for slots, broadcast in ((1 << 26, 1 << 20), (1 << 15, 0)):  # a roomy bit set, and a full one without broadcasts
+        monkeypatch.setattr(contamination, "SLOTS", slots)
+        monkeypatch.setattr(contamination, "BROADCAST_BYTES", broadcast)
+        rows = contamination.contamination(docs, benchmark)
+        for r in contamination.contamination_digest(rows).collect():
             words, hit, found = window(texts[r.doc_id]), set(), set()
             for at in range(len(words)):
                 for n in {len(w) for w in windows}:
@@ -157,5 +160,8 @@ def test_benchmark_overlap(spark, odd_docs, no_docs, monkeypatch):
                         found |= {str(x) for x in which if x is not None}
             digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
             assert tuple(r)[1:] == (len(words), len(hit), len(found), digest, bool(hit) and 20 * len(hit) >= len(words))
+        clean = contamination.without_contaminated(docs.withColumn("digest_of", F.lit("clash")).unionAll(docs.withColumn("digest_of", F.lit("again"))), benchmark)
+        assert clean.columns == ["doc_id", "text", "digest_of"]
+        assert sorted(r.doc_id for r in clean.collect()) == sorted(2 * [r.doc_id for r in rows.where("not contaminated").collect()])
     assert contamination.contamination(no_docs, benchmark).count() == 0
     assert contamination.without_contaminated(odd_docs, benchmark.limit(0)).count() == len(ODD_TEXTS)
