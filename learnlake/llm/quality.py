@@ -197,7 +197,7 @@ def good_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOL
                  text: str = "text") -> DataFrame:
     """The documents that score ``threshold`` or more, unchanged."""
     score = quality_scorer(docs.sparkSession, fit_quality(docs, labels.where(~is_held_out(key)), key=key, text=text))
-    return docs.withColumn("_score", score(text)).where(F.col("_score") >= threshold).drop("_score")
+    return docs.select(F.struct("*").alias("doc"), score(text).alias("score")).where(F.col("score") >= threshold).select("doc.*")
 
 
 def quality_job(spark: SparkSession, root: str) -> DataFrame:

@@ -393,10 +393,14 @@ def remaining_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         for kept, removed in batches:
             yield pa.array([None if k is None else whole_characters(k, r) for k, r in zip(kept.to_pylist(), removed.to_pylist())], pa.string())
 
-    cut = without_repeats(docs.withColumn("_null", F.col(text).isNull()), key, text, "_kept", "_removed")
+    # The other columns travel as one, so that none can clash with those added here.
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != text]).alias("doc"), F.col(key).alias("id"),
+                       F.col(text).isNull().alias("empty"), F.col(text).alias("text"))
+    cut = without_repeats(rows, "id", "text", "kept", "removed")
     # Only texts with cuts go through Python.
-    some = joined(F.when(F.size("_removed") > 0, F.col("_kept")), F.when(F.size("_removed") > 0, F.col("_removed")))
-    return cut.withColumn(text, F.when(~F.col("_null"), F.coalesce(some, F.col("_kept").cast("string")))).select(*docs.columns)
+    some = joined(F.when(F.size("removed") > 0, F.col("kept")), F.when(F.size("removed") > 0, F.col("removed")))
+    left = F.when(~F.col("empty"), F.coalesce(some, F.col("kept").cast("string"))).alias(text)
+    return cut.select(*[left if c == text else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

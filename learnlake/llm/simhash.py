@@ -107,7 +107,9 @@ def close_links(distinct: DataFrame, bits: int = BITS) -> DataFrame:
         fps = values ^ masks[codes]
         centre = np.minimum.reduceat(np.where(codes < near, fps, _NONE), starts)
         centre = np.repeat(centre, np.diff(np.append(starts, len(values))))
-        real = (fps != centre) & (np.bitwise_count(fps ^ centre) <= bits)
+        # Without one that is near, those that share the value are farther from each other than ``bits`` or meet elsewhere.
+        met = np.repeat(np.logical_or.reduceat(codes < near, starts), np.diff(np.append(starts, len(values))))
+        real = met & (fps != centre) & (np.bitwise_count(fps ^ centre) <= bits)
         pairs = np.unique(np.stack([fps[real], centre[real]], 1).view("V16").ravel()).view(np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -133,10 +135,19 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, bits: int = BITS, k
 
 def without_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, bits: int = BITS, key: str = "doc_id",
                             text: str = "text") -> DataFrame:
-    """The document of least id in each group of near duplicates, unchanged; rows without an id stay."""
-    later = near_duplicates(docs.where(F.col(key).isNotNull()), shingle, bits, key, text).where(
-        F.col("component_id") != F.col(key))
-    return docs.join(later.select(key), key, "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, unchanged, whatever its columns are called.
+
+    The one of least id stays; rows without an id come last.  Among rows that share an id, or have none,
+    a digest of the row decides, and of rows that are equal throughout one stays.
+    """
+    hashed = [f.name for f in docs.schema.fields if not any(t in f.dataType.simpleString() for t in ("map<", "variant"))]
+    order = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("id"), F.xxhash64(*hashed).alias("row")).alias("order")
+    groups = near_duplicates(docs.select(order, F.col(text).alias("text")), shingle, bits, "order").checkpoint()
+    stays = F.col("order") == F.col("component_id")
+    repeated = groups.where(stays).groupBy("order").count().where("count > 1").select("order").checkpoint()
+    rows = docs.select(F.struct("*").alias("doc"), order)
+    single = rows.join(groups.where(~stays).select("order").unionAll(repeated), "order", "left_anti")
+    return single.unionAll(rows.join(repeated, "order", "left_semi").dropDuplicates(["order"])).select("doc.*")
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -54,6 +54,20 @@ def test_fingerprints_and_groups_of_odd_texts(odd_docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_values_that_no_fingerprint_is_near_link_nothing(spark):
+    full = (1 << 64) - 1  # both are two bits from all bits set, and four from each other
+    rows = spark.createDataFrame([((full ^ flips) - (1 << 64),) for flips in (0b11, 0b1100)], "fp long")
+    assert simhash.close_links(rows, 3).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    same, other = "one two three four", "something else entirely in this one"
+    rows = [(None, same, "x"), (4, same, "x"), (4, same, "x"), (4, same, "y"), (9, same, "x"), (None, other, "x"), (None, other, "x"), (7, None, "x"), (8, "", "y")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, order string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept if r.text) == [(0, other), (4, same)]
+    assert [r.doc_id for r in kept if not r.text] == [7]
+
+
 def test_long_chains_reach_their_least_node(spark):
     edges = [(i, i + 1) for i in range(100)] + [(500, 400), (400, 400), (None, 3)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
@@ -116,6 +130,7 @@ def test_repeated_passages_go_but_for_the_first(spark, odd_docs, no_docs, monkey
         for docs, rows in ((spark.createDataFrame(list(texts.items()), "doc_id long, text string"), texts), (odd_docs, dict(enumerate(ODD_TEXTS)))):
             got = {r[0]: tuple(r)[1:] for r in repeats.repeats(docs).collect()}
             assert got == plain_repeats({i: (t or "").encode() for i, t in rows.items()})
+        odd_docs = odd_docs.withColumns({name: F.lit(name) for name in ("_id", "_text", "id", "doc", "kept", "removed")})
         left = repeats.remaining_texts(odd_docs)
         assert left.schema == odd_docs.schema and {r.doc_id: r.text for r in left.collect()}[8] == ODD_TEXTS[8]
         assert repeats.repeats(no_docs).count() == 0
