@@ -15,7 +15,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from learnlake.plans import assessment, courses, enrolments, eventdays, exports, geography, history, maintenance, nightly, publishing, reach, reports, requests, rescoring, scorecard, suggestions, telemetry, users
+from learnlake.plans import assessment, courses, enrolments, eventdays, exports, geography, history, maintenance, nightly, progress, publishing, reach, reports, requests, rescoring, scorecard, suggestions, telemetry, users
 from learnlake.session import configure, ensure_checkpoint_dir
 from learnlake.sources.sinks import write_report
 
@@ -50,6 +50,7 @@ PRODUCTS = {
     "suggest_courses": suggestions.suggest_courses_job,
     "write_replay": telemetry.write_replay_job,
     "nightly_maintenance": nightly.nightly_maintenance_job,
+    "rebuild_progress": progress.rebuild_progress_job,
     "learner_reach": reach.learner_reach_job,
     "run_export_requests": requests.run_export_requests_job,
     "rescore_attempts": rescoring.rescore_attempts_job,
