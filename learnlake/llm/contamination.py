@@ -184,7 +184,7 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     """
     windows = benchmark_windows(benchmark, item, item_text)
     digest = F.md5(F.col(text).cast("binary")).alias("digest_of")
-    scanned = docs.select(digest, scan_windows(docs, windows, text).alias("scan"))
+    scanned = docs.select(digest, scan_windows(docs, windows, text).alias("scan")).checkpoint()
     bad = find_hits(scanned, windows).where(is_contaminated(F.col("n_hit"), F.col("n_words"))).select("digest_of").checkpoint()
     return docs.select(F.struct("*").alias("doc"), digest).join(small_enough(bad), "digest_of", "left_anti").select("doc.*")
 
