@@ -26,13 +26,15 @@ from learnlake.llm.tables import text_table
 
 K = 20
 BLOCK = 32
-SHARD_DOCUMENTS, SHARD_BYTES = 8192, 8 << 20
+SHARD_DOCUMENTS, SHARD_BYTES = 4096, 4 << 20
+# Every shard has a bucket of its own up to this many; beyond it, eight more shards add one bucket.
+BUCKETS = 64
 # About how many items, and terms of items, are looked for together; longer items are on their own.
 ITEMS, ITEM_TERMS = 256, 8192
 # Blocks of items whose best documents a task remembers; others start afresh when they return.
 BLOCKS_HELD = 4
 # Values of documents by terms that a task holds at once.
-CELLS = 8 << 20
+CELLS = 2 << 20
 
 # ASCII characters that aren't letters or digits separate terms; A to Z become lower case.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -191,9 +193,11 @@ def search(docs: DataFrame, items: DataFrame, k: int = K, key: str = "doc_id", i
     packed = shards(docs, key, text).checkpoint()
     n, documents, terms_total = packed.agg(F.count(F.lit(1)), F.coalesce(F.sum("documents"), F.lit(0)), F.coalesce(F.sum("terms_total"), F.lit(0))).first()
     asked = weighed_items(items, documents_with(packed), documents, item_key, text)
-    # Every block of items goes to every bucket of shards.
-    bucket = F.pmod(F.xxhash64("shard"), F.lit(max(n, 1)))
-    everywhere = asked.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(n, 1) - 1).cast("long"))).alias("bucket"))
+    # Every block of items goes to every bucket of shards.  The merge keeps these copies out of a
+    # broadcast, which Spark would choose by the size of the items before they are copied.
+    buckets = max(1, min(n, BUCKETS + n // 8))
+    bucket = F.pmod(F.xxhash64("shard"), F.lit(buckets))
+    everywhere = asked.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).alias("bucket")).hint("merge")
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rankings = {}

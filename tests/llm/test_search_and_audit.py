@@ -116,6 +116,12 @@ def test_search_finds_what_a_full_comparison_finds(spark, monkeypatch, small):
     assert sorted(map(tuple, found.collect())) == plain_search(docs, items, 7)
 
 
+def test_copies_of_items_are_not_broadcast(spark, odd_docs):
+    found = lexical.search(odd_docs, odd_docs.select(F.col("doc_id").alias("item_id"), "text"))
+    assert found.collect()
+    assert "SortMergeJoin [bucket" in found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
 def test_search_of_nothing(spark, odd_docs, no_docs):
     items = odd_docs.select(F.col("doc_id").alias("item_id"), "text")
     assert lexical.search(no_docs, items).count() == 0
