@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import pathlib
 import tempfile
 
 import pytest
@@ -81,6 +82,21 @@ def test_archive_round_trip_and_missing_folder(spark):
     assert archive.read_archive(spark, os.path.join(folder, "nothing-here")) is None
 
 
+def test_many_small_archive_files_are_written_by_several_tasks_and_a_large_one_too(spark):
+    folder = os.path.join(fresh_dir(), "archive")
+    kinds = dict.fromkeys(archive.TIME_COLUMNS, "timestamp") | {"question": archive.QUESTION_SCHEMA}
+    columns = [F.lit(None).cast(kinds.get(c, "string")).alias(c) for c in archive.ARCHIVE_COLUMNS]
+    rows = spark.range(60).select(*columns, "id").withColumns({
+        "batch_id": F.when(F.col("id") < 30, F.col("id").cast("string")).otherwise("large"), "course_id": F.lit("c"),
+        "attempt_id": F.col("id").cast("string"), "last_attempted_on": F.lit("2024-01-03").cast("timestamp")}).drop("id")
+    archive.write_archive(rows, "file:" + folder, rows_per_file=10)
+    written = [p.relative_to(folder).parts for p in pathlib.Path(folder).rglob("*.csv.gz")]
+    assert len({name.split("-")[1] for _, _, name in written}) > 1
+    assert len([x for x in written if x[0] == "archive=large_c"]) > 1
+    assert len([x for x in written if x[0] != "archive=large_c"]) == 30
+    assert archive.read_archive(spark, "file:" + folder).count() == 60
+
+
 def test_union_prefers_live_rows(spark):
     cols = ", ".join(f"{c} string" for c in archive.ARCHIVE_COLUMNS if c != "question")
     base = {c: None for c in archive.ARCHIVE_COLUMNS}
