@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from learnlake.functions.scores import fraction_parts, score_pct
 from learnlake.functions.text import label
 from learnlake.plans.exports import progress_export_from_aggregates_job, progress_export_job
+from learnlake.session import writing_tasks
 from learnlake.sources import sinks
 
 BATCH = ["courseid", "batchid"]
@@ -83,7 +84,8 @@ def published(spark: SparkSession, out: str, day: dt.date) -> tuple[DataFrame, D
 
 def write_lines(lines: DataFrame, path: str, overwrite: str) -> None:
     """One file per batch and part; ``overwrite`` is ``dynamic`` to replace only the folders of these batches."""
-    folders = lines.withColumn("batchid", F.concat(F.lit(PREFIX), "batchid")).repartition(*BATCH, "part").sortWithinPartitions(*BATCH, "part", "place")
+    folders = lines.withColumn("batchid", F.concat(F.lit(PREFIX), "batchid")).repartition(
+        writing_tasks(lines.sparkSession), *BATCH, "part").sortWithinPartitions(*BATCH, "part", "place")
     (folders.select("value", *BATCH, "part").write.mode("overwrite").option("partitionOverwriteMode", overwrite)
      .partitionBy(*BATCH, "part").options(**LINES).text(path))
 

@@ -75,6 +75,12 @@ def test_a_large_batch_is_spread_over_files_with_a_header_each(spark, export):
     assert len(parts) == 3 and all(p[0][0] == "Userid" for p in parts) and sum(len(p) - 1 for p in parts) == 8
 
 
+def test_small_files_are_written_by_several_tasks(spark, export):
+    many = export.where("courseid = 'c2'").crossJoin(spark.range(20)).withColumn("batchid", F.concat("batchid", F.col("id").cast("string"))).drop("id")
+    _, latest = publishing.publish(many, tempfile.mkdtemp(prefix="learnlake-test-"), DAY)
+    assert len({os.path.basename(p).split("-")[1] for p in glob.glob(f"{latest}/*/*/*/*.txt")}) > 1
+
+
 def test_every_exported_learner_is_in_a_file(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     report = publishing.publish_progress_exports_job(spark, root)
