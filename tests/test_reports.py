@@ -113,3 +113,21 @@ def test_files_open_with_the_key_and_the_ledger_lists_them(spark, served):
     opened = F.aes_decrypt(F.unbase64("user_name"), sinks._wrap_key(F.col("key")), F.lit("GCM")).cast("string")
     assert safe.where("batchid = 'b2'").first()["user_name"] == "Bo"
     assert safe.where("batchid = 'b1'").select(opened.alias("name")).first()["name"] == "Ada"
+
+
+def test_a_large_batch_is_spread_over_files_without_losing_rows(spark):
+    # Requests, keys and people are made up for the test.
+    rows = [("r1", "c", "b1", f"u{i}") for i in range(40)] + [("r1", "c", "b2", "u1"), ("r2", "c", "b1", "u1"), ("r2", "c", "done", "u1")]
+    frame = spark.createDataFrame(rows, "request_id string, courseid string, batchid string, userid string")
+    accepted = spark.createDataFrame([("r1", "PLAIN_DATASET", "", None), ("r2", "PASSWORD_PROTECTED_DATASET", "k", '[{"batchId": "done"}]')],
+                                     "request_id string, level string, encryption_key string, processed_batches string")
+    frames = {requests.PROGRESS: frame}
+    counts = requests.count_rows(frames)
+    assert {tuple(r) for r in counts.collect()} == {("r1", "b1", 40), ("r1", "b2", 1), ("r2", "b1", 1), ("r2", "done", 1)}
+    out = sinks.scratch_path(spark, "requests")
+    requests.write_exports(frames, accepted, counts, out, rows_per_file=10)
+    written = spark.read.option("header", True).csv(f"{out}/{requests.PROGRESS}").withColumn("file", F.input_file_name()).collect()
+    plain = [r for r in written if r["request_id"] == "r1"]
+    assert sorted((r["batchid"], r["Userid"]) for r in plain) == sorted((r[2], r[3]) for r in rows if r[0] == "r1")
+    assert len({r["file"] for r in plain if r["batchid"] == "b1"}) > 1
+    assert [(r["batchid"], r["Userid"] == "u1") for r in written if r["request_id"] == "r2"] == [("b1", False)]
