@@ -38,7 +38,7 @@ def stored_tables(t: Tables, store: str) -> dict[str, StoredTable]:
     tables = {name: StoredTable(t.spark, f"{store}/{name}", *how) for name, how in STORED.items()}
     for name, table in tables.items():
         if not table.exists():
-            table.create(getattr(t, name))
+            table.create(getattr(t, name), shuffled=False)
     return tables | {PROFILES: StoredTable(t.spark, f"{store}/{PROFILES}", ("userid",), ("userid",))}
 
 
@@ -71,8 +71,7 @@ def nightly_maintenance(spark: SparkSession, root: str, store: str, today: dt.da
         ("completion_repairs", "user_enrolments", lambda: enrolments.completion_repairs(
             now("user_enrolments"), t.content_hierarchy, now("course_batches"), bounds)),
         ("pending_certificates", None, lambda: enrolments.pending_certificates(now("user_enrolments"), now("course_batches"))),
-        ("correct_attempts", "assessment_attempts", lambda: now("assessment_attempts").join(assessment.invalid_attempts(
-            assessment.correct_attempts(now("assessment_attempts"), t.content_catalog)), list(ATTEMPT), "left_semi")),
+        ("correct_attempts", "assessment_attempts", lambda: assessment.whole_invalid_attempts(now("assessment_attempts"), t.content_catalog)),
         ("backfill_score_metrics", "activity_aggregates", lambda: assessment.backfill_score_metrics(now("activity_aggregates"), now("assessment_attempts"))),
         ("build_user_profiles", PROFILES, lambda: users.build_user_profiles(t.user_accounts, t.user_memberships, t.organisations, t.locations)),
     ]

@@ -5,7 +5,8 @@
 
 Readers follow the newest finished version.  A change first finds the rows that it really alters,
 then writes their buckets as a new version; the files of other buckets stay as they are and are
-shared.  A run stopped before the list is written changes nothing, and may simply run again.
+shared.  Within those buckets only rows that the change may concern are shuffled to meet it; the
+others are copied by the task that reads them.  A run stopped before the list is written changes nothing, and may simply run again.
 Files of earlier versions are left for readers that still use them.
 """
 
@@ -22,6 +23,10 @@ from learnlake.session import ensure_checkpoint_dir
 from learnlake.sources.sinks import upsert
 
 BUCKETS = 64
+# Bits in which the keys of a change are marked: 2 MB, however large the change.
+SLOTS = 1 << 24
+# Average files of a bucket from which a change also puts its files together again.
+MANY_FILES = 100
 
 
 def comparable(c: Column, kind: T.DataType) -> Column:
@@ -36,6 +41,19 @@ def comparable(c: Column, kind: T.DataType) -> Column:
     return c
 
 
+def split_by_keys(rows: DataFrame, others: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose key may be among those of ``others``, and the rows whose key certainly isn't.
+
+    Hashes of the keys are marked in a bit set of limited size, which every task gets, so that no row is shuffled.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS)).cast("int")
+    word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), slot.bitwiseAND(F.lit(63)))
+    words = others.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    near = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return marked.where(near).select(*rows.columns), marked.where(~near).select(*rows.columns)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table at ``path`` with unique ``keys``, kept in buckets by some of them."""
@@ -75,18 +93,44 @@ class StoredTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/files/version={v}/bucket={b}" for b, v in sorted(held.items())])
 
-    def create(self, rows: DataFrame) -> None:
-        """Start the table with ``rows``."""
+    def create(self, rows: DataFrame, shuffled: bool = True) -> None:
+        """Start the table with ``rows``.
+
+        A large table may be copied without being ``shuffled``: each task then writes files of its own for all buckets.
+        """
         rows.limit(0).write.mode("overwrite").parquet(f"{self.path}/schema")
-        self._write(rows, None)
+        self._write(self._gathered(rows) if shuffled else self._placed(rows), None)
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.by), F.lit(BUCKETS)).cast("int")
 
-    def _write(self, rows: DataFrame, replaced: list[int] | None) -> None:
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", self._bucket())
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows with those of a bucket together, so that they fill few files."""
+        return self._placed(rows).hint("rebalance", "bucket")
+
+    def _rewrite(self, touched: list[int], changes: DataFrame, change) -> None:
+        """Write the touched buckets anew, with ``change`` applied to the rows that ``changes`` may concern."""
+        rows = self.read(touched)
+        near, far = split_by_keys(rows, changes, list(self.keys))
+        if len(rows.inputFiles()) > MANY_FILES * len(touched):
+            self._write(self._gathered(change(near).unionAll(far)), touched)
+        else:
+            self._write(self._gathered(change(near)).unionAll(self._placed(far)), touched)
+
+    def _write(self, placed: DataFrame, replaced: list[int] | None) -> None:
         last, before = self._listed()
         files = f"{self.path}/files/version={last + 1}"
-        rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(files)
+        # With a writer open for each bucket, rows need no sorting, which would spill wide ones to disk.
+        writers = "spark.sql.maxConcurrentOutputFileWriters"
+        usual = self.spark.conf.get(writers)
+        self.spark.conf.set(writers, str(BUCKETS))
+        try:
+            placed.write.mode("overwrite").partitionBy("bucket").parquet(files)
+        finally:
+            self.spark.conf.set(writers, usual)
         filled = [r["bucket"] for r in self.spark.read.schema("bucket int").parquet(files).distinct().collect()]
         kept = {b: v for b, v in before.items() if replaced is not None and b not in replaced}
         self._list(last + 1, kept | dict.fromkeys(filled, last + 1))
@@ -98,17 +142,18 @@ class StoredTable:
         """Insert or update rows by key, only in the columns that ``changes`` supply; returns how many rows really changed."""
         ensure_checkpoint_dir(self.spark)
         supplied = [f for f in changes.schema.fields if f.name not in self.keys]
-        stored = self.read().select(*self.keys, F.struct(*[comparable(F.col(f.name), f.dataType).alias(f.name) for f in supplied]).alias("_stored"))
+        stored = split_by_keys(self.read(), changes, list(self.keys))[0].select(*self.keys, F.struct(*[comparable(F.col(f.name), f.dataType).alias(f.name) for f in supplied]).alias("_stored"))
         asked = changes.withColumn("_asked", F.struct(*[comparable(F.col(f.name), f.dataType).alias(f.name) for f in supplied]))
         differing = asked.join(stored, list(self.keys), "left").where(~F.equal_null("_asked", "_stored"))
         real = differing.select(*changes.columns).checkpoint()
         if touched := self._touched(real):
-            self._write(upsert(self.read(touched), real, list(self.keys)), touched)
+            self._rewrite(touched, real, lambda rows: upsert(rows, real, list(self.keys)))
         return real.count()
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows of these keys."""
         ensure_checkpoint_dir(self.spark)
-        found = keys.select(*self.keys).distinct().join(self.read().select(*self.keys), list(self.keys), "left_semi").checkpoint()
+        stored = split_by_keys(self.read().select(*self.keys), keys, list(self.keys))[0]
+        found = keys.select(*self.keys).distinct().join(stored, list(self.keys), "left_semi").checkpoint()
         if touched := self._touched(found):
-            self._write(self.read(touched).join(found, list(self.keys), "left_anti"), touched)
+            self._rewrite(touched, found, lambda rows: rows.join(found, list(self.keys), "left_anti").select(*rows.columns))

@@ -6,8 +6,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from learnlake.plans import nightly
+from learnlake.plans import assessment, nightly
 from learnlake.sources import store as st
+from learnlake.sources.tables import Tables
 
 ROWS = "userid string, batchid string, n int, m map<string,int>"
 
@@ -76,3 +77,27 @@ def test_a_second_night_changes_no_table(spark, data_dir):
         assert second[job].written == 0
     deleted = spark.read.parquet(f"{store}/deleted_attempts")
     assert deleted.count() == first["correct_attempts"].written
+
+
+def test_only_rows_that_a_change_may_concern_are_shuffled(spark, monkeypatch):
+    rows = spark.createDataFrame([(f"u{i}", f"b{i % 9}", i, None) for i in range(500)], ROWS)
+    changes = spark.createDataFrame([("u7", "b7"), ("u8", "b8"), ("u8", "b8"), ("u7", "b8"), (None, "b1")], "userid string, batchid string")
+    near, far = st.split_by_keys(rows, changes, ["userid", "batchid"])
+    assert sorted(r.n for r in near.collect()) == [7, 8]
+    assert far.count() == 498 and far.columns == rows.columns
+    # Files that have become many are put together by the next change, with the same rows.
+    table = fresh(spark)
+    table.create(rows.repartition(4), shuffled=False)
+    before = files_read(table)
+    monkeypatch.setattr(st, "MANY_FILES", 1)
+    every = rows.where("n < 200").select("userid", "batchid", (F.col("n") + 1000).alias("n"))
+    assert table.merge(every) == 200 and len(files_read(table)) < len(before)
+    assert sorted(r[2] for r in content(table)) == list(range(200, 500)) + list(range(1000, 1200))
+
+
+def test_whole_invalid_attempts_are_those_that_are_reported(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    whole = assessment.whole_invalid_attempts(t.assessment_attempts, t.content_catalog)
+    reported = assessment.invalid_attempts(assessment.correct_attempts(t.assessment_attempts, t.content_catalog))
+    keys = lambda rows: sorted(tuple(r) for r in rows.select(*nightly.ATTEMPT).collect())
+    assert whole.columns == t.assessment_attempts.columns and keys(whole) == keys(reported) != []
