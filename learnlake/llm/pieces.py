@@ -5,10 +5,10 @@ together are in the vocabulary, ordered by the score of what they make and then
 right; the first pair is merged, its new neighbours join the agenda, and so on until it is
 empty.  Characters outside the vocabulary become one id for each of their bytes.
 
-Words come back often, so a text is first split between words, where no string of the
-vocabulary has a blank after another character, and the agenda runs once for each distinct
-stretch.  In every batch, the stretches that are new are also encoded and decoded by the
-sentencepiece library and compared; column ``agrees`` tells whether all of a text's are equal.
+Words come back often, so a text is first split where no string of the vocabulary goes on,
+as between words or before a full stop, and the agenda runs once for each distinct stretch.
+In every batch, the stretches that are new are also encoded and decoded by the sentencepiece
+library and compared; column ``agrees`` tells whether all of a text's are equal.
 """
 
 from __future__ import annotations
@@ -18,10 +18,14 @@ import hashlib
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain, count, groupby, islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,15 +33,25 @@ from pyspark.sql import types as T
 from learnlake.llm.tables import text_table
 from learnlake.llm.tokens import plain_processor
 
-# Words with the blanks before them; the whole text, for vocabularies with strings of several words.
-SPLITS = (r" *[^ ]+| +", r"(?s:.+)")
+# Latin, Greek and Cyrillic letters.
+LETTERS = "A-Za-zÀ-ԯḀ-ỿ"
+# Letters or other characters with the blanks before them; words with the blanks before them; the whole
+# text.  A vocabulary takes the first that cuts none of its strings.
+SPLITS = (f" *[{LETTERS}]+| *[^ {LETTERS}]+| +", r" *[^ ]+| +", r"(?s:.+)")
 REMEMBERED = 800_000
+# Bytes of text whose stretches are looked up together.
+TOGETHER = 1 << 20
 # Characters up to which the agenda of a stretch is a plain list.
 SHORT = 64
 NEVER = float("inf")
 ENCODED = "struct<ids: array<int>, decoded: string, agrees: boolean>"
 
 
+def upto(sizes) -> np.ndarray:
+    """Where each of several stretches in a row begins, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
 class Coder:
     """Encodes and decodes under one vocabulary, as the library does without sampling."""
 
@@ -52,7 +66,7 @@ class Coder:
             raise ValueError("needs a merge-type vocabulary with byte fallback and plain normalisation")
         # Every stray byte counts for itself, where Python would replace some together.
         codecs.register_error("one by one", lambda error: ("\ufffd" * (error.end - error.start), error.end))
-        self.library, self.begin, self.end, self.differing = plain_processor(model), begin, end, set()
+        self.library, self.begin, self.end = plain_processor(model), begin, end
         self.ids, self.order, self.bytes_of, single = {}, {}, [], {}
         for i, piece in enumerate(proto.pieces):
             text = piece.piece.replace("▁", " ")
@@ -65,7 +79,12 @@ class Coder:
             else:
                 self.bytes_of.append(proto.trainer_spec.unk_surface.encode() if piece.type == kinds.UNKNOWN else b"")
         self.byte_ids = [single[b] for b in range(256)]
-        self.stretches, self.known = re.compile(next(s for s in SPLITS if all(re.fullmatch(s, x) for x in self.ids))), {}
+        self.stretches = re.compile(next(s for s in SPLITS if all(re.fullmatch(s, x) for x in self.ids)))
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without known stretches: their numbers, all their ids in a row, where each one's end, and which differ from the library's."""
+        self.known, self.learnt, self.ends, self.differing = defaultdict(count().__next__), array("i"), array("q", [0]), array("b")
 
     def merge(self, text: str) -> list[int]:
         """The ids of one stretch of text, by the agenda."""
@@ -114,29 +133,46 @@ class Coder:
                 offer(previous[i], i)
         return [s for s in symbols if s is not None]
 
-    def encode(self, text: str) -> tuple[array, bool]:
+    def encode(self, text: str) -> tuple[np.ndarray, bool]:
         """The ids of a whole text, and whether the library agrees; an empty text has no more than its begin and end."""
-        found = self.stretches.findall(" " + text.replace("▁", " ")) if text else []
-        if new := set(found).difference(self.known):
-            if len(self.known) > REMEMBERED:
-                self.known, new = {}, set(found)
-            self.learn(list(new))
-        ids = array("i", [self.library.bos_id()] * self.begin)
-        ids.frombytes(b"".join(map(self.known.__getitem__, found)))
-        return ids + array("i", [self.library.eos_id()] * self.end), self.differing.isdisjoint(found)
+        ids, _, agrees = self.encode_all([text])
+        return ids, agrees[0]
+
+    def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[bool]]:
+        """The ids of all texts in a row, where those of each text end, and whether the library agrees on it."""
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        found = [self.stretches.findall(" " + text.replace("▁", " ")) if text else [] for text in texts]
+        cuts = upto(list(map(len, found)))
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(found)), np.int64, cuts[-1])
+        if len(self.known) > len(self.differing):
+            self.learn(list(islice(self.known, len(self.differing), None)))
+        known_ends = np.asarray(self.ends)
+        sizes = np.diff(known_ends)[numbers]
+        ends = upto(sizes)
+        ids = np.asarray(self.learnt)[np.repeat(known_ends[numbers] - ends[:-1], sizes) + np.arange(ends[-1])]
+        differing = upto(np.asarray(self.differing)[numbers])[cuts]
+        ends, marked = ends[cuts], [self.begin, self.end]
+        marks = np.array([self.library.bos_id(), self.library.eos_id()], np.int32)[marked]
+        ids = np.insert(ids, np.array([ends[:-1], ends[1:]])[marked].T.ravel(), np.tile(marks, len(texts)))
+        return ids, ends[1:] + len(marks) * np.arange(1, len(ends)), (np.diff(differing) == 0).tolist()
 
     def learn(self, stretches: list[str]) -> None:
         """Encode stretches by the agenda and note those for which the library gives other ids, or another text from them."""
         merged = list(map(self.merge, stretches))
-        self.known.update(zip(stretches, (array("i", ids).tobytes() for ids in merged)))
+        self.learnt.extend(chain.from_iterable(merged))
+        self.ends.extend((self.ends[-1] + np.cumsum(list(map(len, merged)))).tolist())
         theirs = self.library.encode(stretches, num_threads=1)
         # Single stretches keep the blank before them in the library.
-        texts = (text.removeprefix(" ") for text in self.library.decode(theirs, num_threads=1))
-        self.differing.update(s for s, own, other, text in zip(stretches, merged, theirs, texts) if own != other or self.decode(own) != text)
+        texts = self.library.decode(theirs, num_threads=1)
+        self.differing.extend(own != other or self.spell(own) != text.encode() for own, other, text in zip(merged, theirs, texts))
+
+    def spell(self, ids) -> bytes:
+        return b"".join(map(self.bytes_of.__getitem__, ids))
 
     def decode(self, ids) -> str:
         """The text of any ids, without the blank that encoding puts before it; stray bytes become U+FFFD."""
-        text = b"".join(map(self.bytes_of.__getitem__, ids))
+        text = self.spell(ids)
         if text.startswith(b" ") and next(i for i in ids if self.bytes_of[i]) != self.library.unk_id():
             text = text[1:]
         return text.decode(errors="one by one")
@@ -156,15 +192,15 @@ def encode(docs: DataFrame, model_path: str, begin: bool = True, end: bool = Tru
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = Coder(*shared.value)
         for texts in batches:
-            ids, ends, decoded, agrees = array("i"), array("i", [0]), [], []
-            for value in texts:
-                value = value.as_py() or ""
-                found, agreed = coder.encode(value)
-                decoded.append(coder.decode(found))
-                agrees.append(agreed)
-                ids.extend(found)
-                ends.append(len(ids))
-            lists = pa.ListArray.from_arrays(pa.array(memoryview(ends), pa.int32()), pa.array(memoryview(ids), pa.int32()))
+            ids, ends, decoded, agrees = [np.empty(0, np.int32)], [0], [], []
+            parts = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // TOGETHER
+            for _, part in groupby(zip(parts.tolist(), texts), lambda x: x[0]):
+                found, stops, agreed = coder.encode_all([value.as_py() or "" for _, value in part])
+                decoded += [coder.decode(x.tolist()) for x in np.split(found, stops[:-1])]
+                agrees += agreed
+                ends += (ends[-1] + stops).tolist()
+                ids.append(found)
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
             yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string()), pa.array(agrees, pa.bool_())],
                                              names=["ids", "decoded", "agrees"])
 

@@ -79,6 +79,20 @@ def test_a_difference_from_the_library_is_told(monkeypatch):
     assert [coder.encode(t)[1] for t in ("an odd one", "a plain one", "odd again", "plain")] == [False, True, False, True]
 
 
+@needs_model
+def test_a_word_is_merged_once_whatever_follows_it(monkeypatch, library):
+    merged, merge = Counter(), pieces.Coder.merge
+    monkeypatch.setattr(pieces.Coder, "merge", lambda self, text: merged.update([text]) or merge(self, text))
+    texts = ["", "A zebra, two zebra.", "zebra; zebra", "", " zebra\nzebra 12"]
+    for begin, end in ((True, True), (True, False), (False, True), (False, False)):
+        merged.clear()
+        ids, ends, agrees = pieces.Coder(open(MODEL, "rb").read(), begin, end).encode_all(texts)
+        assert [x.tolist() for x in np.split(ids, ends[:-1])] == [library.encode(t, add_bos=begin, add_eos=end) for t in texts]
+        assert agrees == [True] * len(texts)
+        assert merged[" zebra"] == 1 and max(merged.values()) == 1
+        assert [t for t in merged if "zebra" in t and not t.endswith("zebra")] == []
+
+
 # ---------------------------------------------------------------- lexical search
 
 
