@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,6 +175,15 @@ def plain_audit(docs, top):
     return sorted(out)
 
 
+def test_terms_are_counted_before_they_leave_a_batch():
+    docs = [("en", "a", "The the, THE cat"), ("en", "b", "the"), ("en", "a", "the ñÑ 7"), ("de", "a", ""), ("en", "a", "cat-cat")]
+    batch = pa.RecordBatch.from_pylist([dict(zip(("lang", "source", "text"), x)) for x in docs])
+    (found,) = divergence.counted(iter([batch]))
+    assert sorted(tuple(x.values()) for x in found.to_pylist()) == [
+        ("en", "a", "cat", 3, 2), ("en", "a", "the", 4, 2), ("en", "a", "ñÑ", 1, 1), ("en", "b", "the", 1, 1)]
+    assert [x.num_rows for x in divergence.counted(iter([batch.slice(3, 1), batch.slice(0, 0)]))] == [0, 0]
+
+
 @pytest.mark.parametrize("top", [4, 200])
 def test_audit_equals_a_plain_count(spark, top):
     chance = random.Random(11)
